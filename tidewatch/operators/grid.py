@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import calendar as cal
 from tidewatch.functions.numeric import as_decimal, pct_of, round_double, round_ratio
+from tidewatch.functions.sqltext import cents, exact_round
 from tidewatch.functions.zscore import std_y, z_exceeds, z_value
 
 def _zero() -> Column:
@@ -200,3 +201,59 @@ def series_time_slice(readings: DataFrame, unique_id: int = 7001, start: str = "
         .select("ds", "y", "unique_id")
         .orderBy("ds", "y")
     )
+
+
+# DuckDB statements stating what the analyses above return (tests compare against them).
+_HOURLY_GRID_SQL = """
+WITH b AS (SELECT date_trunc('hour', min(ds)) AS lo, date_trunc('hour', max(ds)) AS hi FROM activity_readings),
+hrs AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS ds FROM b),
+ids AS (SELECT DISTINCT unique_id FROM activity_readings),
+t AS (SELECT unique_id, date_trunc('hour', ds) AS ds, sum(y) AS y FROM activity_readings GROUP BY 1, 2),
+grid AS (
+  SELECT hrs.ds, CAST(coalesce(t.y, 0) AS DECIMAL(20, 2)) AS y, ids.unique_id
+  FROM ids CROSS JOIN hrs LEFT JOIN t ON t.unique_id = ids.unique_id AND t.ds = hrs.ds)
+"""
+
+REGULARIZE_HOURLY_SQL = _HOURLY_GRID_SQL + "SELECT ds, y, unique_id FROM grid"
+
+REGULARIZE_DAILY_SQL = """
+WITH b AS (SELECT CAST(min(ds) AS DATE) AS lo, CAST(max(ds) AS DATE) AS hi FROM activity_readings),
+days AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY))
+                AS TIMESTAMP) AS ds FROM b),
+ids AS (SELECT DISTINCT unique_id FROM activity_readings),
+t AS (SELECT unique_id, CAST(CAST(ds AS DATE) AS TIMESTAMP) AS ds, sum(y) AS y FROM activity_readings GROUP BY 1, 2)
+SELECT days.ds, CAST(coalesce(t.y, 0) AS DECIMAL(20, 2)) AS y, ids.unique_id
+FROM ids CROSS JOIN days LEFT JOIN t ON t.unique_id = ids.unique_id AND t.ds = days.ds
+"""
+
+GRID_ACTIVE_RATE_SQL = _HOURLY_GRID_SQL + f"""
+SELECT unique_id, count(*) AS total_hours, count(*) FILTER (WHERE y > 0) AS active_hours,
+       {exact_round('100 * count(*) FILTER (WHERE y > 0)', 'count(*)', 2)} AS active_rate_pct
+FROM grid GROUP BY 1 ORDER BY active_rate_pct DESC, unique_id
+"""
+
+GRID_ZSCORE_ANOMALIES_SQL = _HOURLY_GRID_SQL + f""",
+c AS (SELECT unique_id, ds, y, {cents('y')} AS yc FROM grid),
+m AS (SELECT unique_id, count(*) AS n, sum(yc) AS s, sum(yc * yc) AS q FROM c GROUP BY 1),
+z AS (SELECT c.*, m.n, m.s, m.n * c.yc - m.s AS dev, m.n * m.q - m.s * m.s AS v FROM c JOIN m USING (unique_id))
+SELECT unique_id, ds, y, {exact_round('s', 'n * 100', 2)} AS mean_y, round(sqrt(v::DOUBLE) / n / 100, 2) AS std_y,
+       round(dev::DOUBLE / sqrt(v::DOUBLE), 2) AS z_score
+FROM z WHERE v > 0 AND dev * dev > 25 * v ORDER BY z_score DESC, unique_id, ds
+"""
+
+READING_GRID_AUDIT_SQL = """
+SELECT unique_id, count(*) AS n_rows, count(*) - count(DISTINCT struct_pack(ds, y)) AS repeated_rows,
+       count(*) - count(DISTINCT ds) AS repeated_times,
+       count(*) FILTER (WHERE ds <> date_trunc('hour', ds)) AS off_hour_rows,
+       count(*) FILTER (WHERE y < 0) AS negative_rows, count(*) FILTER (WHERE y = 0) AS zero_rows,
+       date_trunc('hour', min(ds)) AS first_hour, date_trunc('hour', max(ds)) AS last_hour,
+       date_diff('hour', date_trunc('hour', min(ds)), date_trunc('hour', max(ds))) + 1
+         - count(DISTINCT date_trunc('hour', ds)) AS missing_hours
+FROM activity_readings GROUP BY 1 ORDER BY 1
+"""
+
+SERIES_TIME_SLICE_SQL = """
+SELECT ds, y, unique_id FROM activity_readings
+WHERE unique_id = 7001 AND ds >= TIMESTAMP '2024-01-01 00:00:00' AND ds < TIMESTAMP '2024-02-01 00:00:00'
+ORDER BY ds, y
+"""

@@ -71,3 +71,27 @@ def series_statistics(readings: DataFrame) -> DataFrame:
             "last_ds",
         )
     )
+
+
+# DuckDB statements stating what the rollups above hold (tests compare against them).
+SERIES_DAILY_TOTALS_SQL = """
+SELECT unique_id, CAST(ds AS DATE) AS day, sum(y) AS daily_total, count(*) AS n_rows
+FROM activity_readings GROUP BY 1, 2
+"""
+
+SERIES_MONTHLY_TOTALS_SQL = """
+SELECT unique_id, strftime(ds, '%Y-%m') AS month, sum(y) AS monthly_total, count(*) AS n_rows,
+       sum(y)::DOUBLE / count(*) AS avg_y
+FROM activity_readings GROUP BY 1, 2
+"""
+
+SERIES_STATISTICS_SQL = """
+WITH m AS (
+  SELECT unique_id, count(*) AS n_rows, sum(y) AS total_activity, sum(CAST(y * 100 AS HUGEINT)) AS s,
+         sum(CAST(y * 100 AS HUGEINT) * CAST(y * 100 AS HUGEINT)) AS q, min(y) AS min_y, max(y) AS max_y,
+         min(ds) AS first_ds, max(ds) AS last_ds
+  FROM activity_readings GROUP BY 1)
+SELECT unique_id, n_rows, total_activity, s::DOUBLE / 100 / n_rows AS mean_y,
+       sqrt((n_rows * q - s * s)::DOUBLE) / n_rows / 100 AS std_y, min_y, max_y, first_ds, last_ds
+FROM m
+"""
