@@ -12,8 +12,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.operators import anomaly, engagement, grid, overview, ranking, report, rollups, seasonality, trend
+from tidewatch.plans import merge
+from tidewatch.sources import arrivals as arrivals_src
 from tidewatch.sources import store
 from tidewatch.sources.readings import read_readings, readings_path
 from tidewatch.workspace import job_dir
@@ -240,3 +243,46 @@ def store_readings_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "store_readings_by_series", data_dir)
     table = "readings_by_series_" + os.path.basename(base)
     return store.store_readings_by_series(readings(spark, data_dir), os.path.join(base, "readings"), table)
+
+
+# Delivered readings
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(arrivals_src.ARRIVALS_SCHEMA).parquet(readings_path(data_dir, "reading_arrivals"))
+
+
+def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conform deliveries; rejected ones are also written to a quarantine table with their status."""
+    validated = arrivals_src.validate_arrivals(_arrivals(spark, data_dir))
+    quarantine = os.path.join(job_dir(spark, "validate_arrivals", data_dir), "quarantine")
+    store.write_table(validated.where(F.col("status") != arrivals_src.OK), quarantine)
+    return validated.orderBy("arrival_id")
+
+
+def _stored_readings(spark: SparkSession, data_dir: str, base: str) -> str:
+    table = os.path.join(base, "readings")
+    if not merge.path_exists(spark, os.path.join(table, "_SUCCESS")):
+        store.store_readings_by_month(readings(spark, data_dir), table)
+    return table
+
+
+def upsert_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge accepted deliveries into the stored readings (by month) and return the merged table."""
+    base = job_dir(spark, "upsert_arrivals", data_dir)
+    table = _stored_readings(spark, data_dir, base)
+    accepted = arrivals_src.valid_arrivals(_arrivals(spark, data_dir))
+    merge.upsert_by_month(spark, table, accepted, os.path.join(base, "staging"))
+    return store.read_by_month(spark, table).select("ds", "y", "unique_id")
+
+
+def incremental_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge deliveries, then rewrite only the touched series-days of the stored daily rollup."""
+    base = job_dir(spark, "incremental_rollup_refresh", data_dir)
+    table = _stored_readings(spark, data_dir, base)
+    rollup = os.path.join(base, "daily")
+    if not merge.path_exists(spark, os.path.join(rollup, "_SUCCESS")):
+        merge.store_daily_rollup(store.read_by_month(spark, table).drop("month"), rollup)
+    accepted = arrivals_src.valid_arrivals(_arrivals(spark, data_dir))
+    staging = os.path.join(base, "staging")
+    winners = merge.upsert_by_month(spark, table, accepted, staging)
+    merge.refresh_daily_rollup(spark, rollup, table, winners, staging)
+    return spark.read.parquet(rollup).select("unique_id", "day", "daily_total", "n_rows")
