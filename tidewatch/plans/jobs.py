@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import anomaly, engagement, grid, overview, ranking, report, rollups, seasonality, trend
-from tidewatch.plans import merge
+from tidewatch.plans import export, merge
 from tidewatch.sources import arrivals as arrivals_src
 from tidewatch.sources import store
 from tidewatch.sources.readings import read_readings, readings_path
@@ -286,3 +286,18 @@ def incremental_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = merge.upsert_by_month(spark, table, accepted, staging)
     merge.refresh_daily_rollup(spark, rollup, table, winners, staging)
     return spark.read.parquet(rollup).select("unique_id", "day", "daily_total", "n_rows")
+
+
+# Reports
+def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the standard analyses as CSV folders; return each one's name and row count."""
+    out = os.path.join(job_dir(spark, "export_results_csv", data_dir), "export")
+    return export.export_results_csv(readings(spark, data_dir), out)
+
+
+def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dashboard document, write it as one JSON file and return it."""
+    payload = export.dashboard_payload(readings(spark, data_dir))
+    folder = os.path.join(job_dir(spark, "dashboard_payload", data_dir), "dashboard")
+    export.write_payload(payload, folder)
+    return spark.read.text(folder).withColumnRenamed("value", "payload")
