@@ -12,7 +12,7 @@ import os
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.operators import anomaly, engagement, overview, ranking, report, seasonality, trend
@@ -75,16 +75,16 @@ def export_results_csv(readings: DataFrame, out_dir: str,
                        analyses: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
     """Write every standard analysis of ``readings`` to ``out_dir/<name>``; return names and row counts.
 
-    Row counts are taken from the written folders (header rows excluded), so
-    they describe exactly what a reader of the export sees.
+    Each row count is observed while the rows are written (an ``Observation``
+    on the written DataFrame), so counting costs no second pass over a
+    result, however large.
     """
     spark = readings.sparkSession
     counts = []
     for name, analysis in (analyses or STANDARD_ANALYSES).items():
-        result = analysis(readings)
-        folder = os.path.join(out_dir, name)
-        write_csv(result, folder)
-        counts.append((name, read_csv(spark, folder, result.schema).count()))
+        written = Observation(name)
+        write_csv(analysis(readings).observe(written, F.count(F.lit(1)).alias("rows")), os.path.join(out_dir, name))
+        counts.append((name, written.get["rows"]))
     return spark.createDataFrame(counts, "result_name string, row_count bigint")
 
 
