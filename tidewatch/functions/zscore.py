@@ -5,9 +5,13 @@ decimals), the population variance is ``(n*q - s*s) / n^2`` and the z-score of
 a reading is ``z = (n*y - s) / sqrt(n*q - s*s)``.  Comparisons such as
 ``|z| > 5`` are decided exactly as ``(n*y - s)^2 > 25 * (n*q - s*s)`` in
 decimal arithmetic, so a reading at exactly five deviations is never flagged
-by a rounding accident.  The exact test only runs for readings whose double
-z-score lies within a tiny band around the threshold; all other rows are
-decided by the double, keeping the common path cheap.
+by a rounding accident.
+
+Per row, only doubles are used: the series' mean and deviation are computed
+once per series (:func:`with_spread`), and the double z-score decides every
+reading that lies clearly beyond or within the threshold.  Its rounding
+error is bounded from the operands, and only readings within that bound of
+the threshold fall through to the exact decimal test.
 """
 
 from __future__ import annotations
@@ -27,10 +31,24 @@ def moments(readings: DataFrame, value: str = "y") -> DataFrame:
     holding a large share of all rows does not overload one task.
     """
     y = F.col(value)
-    return readings.groupBy("unique_id").agg(
+    return with_spread(readings.groupBy("unique_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(y).alias("s"),
         F.sum(y * y).alias("q"),
+    ))
+
+
+def with_spread(stats: DataFrame) -> DataFrame:
+    """Add ``v`` (exact ``n*q - s*s``), ``mean_d`` and ``sd_d`` (doubles) to per-series moments.
+
+    Computed once per series, so scoring a reading needs no decimal work.
+    """
+    v = variance_numerator()
+    return stats.withColumn("v", v).select(
+        *stats.columns,
+        "v",
+        F.try_divide(F.col("s").cast("double"), F.col("n").cast("double")).alias("mean_d"),
+        F.try_divide(F.sqrt(F.col("v").cast("double")), F.col("n").cast("double")).alias("sd_d"),
     )
 
 
@@ -58,27 +76,34 @@ def z_value(value: Column | str = "y", n: Column | str = "n", s: Column | str =
     return F.when(root > 0, deviation / root)
 
 
-def _exact_beyond(value, n, s, q, threshold: float, one_sided: bool) -> Column:
-    deviation = as_decimal(n) * col(value) - col(s)
+def _exact_beyond(value, threshold: float, one_sided: bool) -> Column:
+    deviation = as_decimal("n") * col(value) - col("s")
     t2 = F.lit(Decimal(str(threshold)) ** 2)
-    beyond = deviation * deviation > t2 * variance_numerator(n, s, q)
+    beyond = deviation * deviation > t2 * F.col("v")
     return (beyond & (deviation > 0)) if one_sided else beyond
 
 
-def z_exceeds(threshold: float, value: Column | str = "y", n: Column | str = "n",
-              s: Column | str = "s", q: Column | str = "q", one_sided: bool = False) -> Column:
+# Bounds on the double z-score's rounding error: a few units of 2^-53 on each
+# operand, taken a hundred times over.
+_DIFF_ERROR = 1e-14
+_SCALE_ERROR = 1e-12
+
+
+def z_exceeds(threshold: float, value: Column | str = "y", one_sided: bool = False) -> Column:
     """``|z| > threshold`` (or ``z > threshold`` when one-sided), decided exactly.
 
-    False for constant series.  The double z-score decides rows that are
-    clearly inside or outside; rows within a relative band of 1e-9 of the
-    threshold fall through to the exact decimal comparison.
+    Needs the columns of :func:`with_spread`.  False for constant series.
+    The double ``(y - mean) / sd`` is off by at most
+    ``1e-14 * (|y| + |mean|) / sd + 1e-12 * |z|``; readings within that
+    distance of the threshold are decided by the exact decimal comparison.
     """
-    z = z_value(value, n, s, q)
+    y = col(value).cast("double")
+    z = (y - F.col("mean_d")) / F.col("sd_d")
     measured = z if one_sided else F.abs(z)
-    band = F.lit(threshold * 1e-9) + F.abs(z) * F.lit(1e-9)
+    error = F.lit(_DIFF_ERROR) * (F.abs(y) + F.abs(F.col("mean_d"))) / F.col("sd_d") + F.lit(_SCALE_ERROR) * F.abs(z)
     return (
-        F.when(variance_numerator(n, s, q) <= 0, F.lit(False))
-        .when(measured - F.lit(threshold) > band, F.lit(True))
-        .when(F.lit(threshold) - measured > band, F.lit(False))
-        .otherwise(_exact_beyond(value, n, s, q, threshold, one_sided))
+        F.when(F.col("v") <= 0, F.lit(False))
+        .when(measured - F.lit(threshold) > error, F.lit(True))
+        .when(F.lit(threshold) - measured > error, F.lit(False))
+        .otherwise(_exact_beyond(value, threshold, one_sided))
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions import calendar as cal
 from tidewatch.functions.numeric import as_decimal, pct_of, round_double, round_ratio
 from tidewatch.functions.sqltext import cents, exact_round
-from tidewatch.functions.zscore import std_y, z_exceeds, z_value
+from tidewatch.functions.zscore import std_y, with_spread, z_exceeds, z_value
 
 def _zero() -> Column:
     return F.lit(Decimal("0.00")).cast("decimal(20,2)")
@@ -107,16 +107,19 @@ def grid_zscore_anomalies(readings: DataFrame, threshold: float = 5) -> DataFram
     """
     hours = _hours_in_range(readings)
     sums = _bucket_sums(readings, "hour")
-    stats = sums.groupBy("unique_id").agg(
+    stats = with_spread(sums.groupBy("unique_id").agg(
         F.sum("y").alias("s"), F.sum(F.col("y") * F.col("y")).alias("q")
-    ).withColumn("n", hours.cast("long"))
+    ).withColumn("n", hours.cast("long")))
     scored = sums.join(stats, "unique_id")
     observed = scored.where(z_exceeds(threshold))
 
     lo, hi = _bounds(readings, "hour")
     zero_flagged = stats.where(z_exceeds(threshold, value=_zero()))
     empty_hours = (
-        zero_flagged.select("unique_id", "n", "s", "q", F.explode(F.sequence(lo, hi, _step("hour"))).alias("ds"))
+        zero_flagged.select(
+            "unique_id", "n", "s", "q", "v", "mean_d", "sd_d",
+            F.explode(F.sequence(lo, hi, _step("hour"))).alias("ds"),
+        )
         .join(sums.select("unique_id", "ds"), ["unique_id", "ds"], "left_anti")
         .withColumn("y", _zero())
     )
