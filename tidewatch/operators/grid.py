@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import calendar as cal
@@ -138,6 +138,25 @@ def grid_zscore_anomalies(readings: DataFrame, threshold: float = 5) -> DataFram
     )
 
 
+def series_outage_windows(readings: DataFrame, min_hours: int = 24) -> DataFrame:
+    """Runs of at least ``min_hours`` empty clock hours inside each series' reporting span.
+
+    Readings are folded to distinct (series, hour) first, so the per-series
+    window sees one row per reported hour however many readings an hour
+    holds: its size is bounded by the time span, not by the series' volume.
+    Hours before a series' first or after its last reading are not outages.
+    """
+    hours = readings.select("unique_id", cal.hour_start("ds").alias("hour")).distinct()
+    after = F.lead("hour").over(Window.partitionBy("unique_id").orderBy("hour"))
+    gaps = hours.select("unique_id", "hour", after.alias("_next")).select(
+        "unique_id",
+        (F.col("hour") + _step("hour")).alias("outage_start"),
+        (F.col("_next") - _step("hour")).alias("outage_end"),
+        (F.timestamp_diff("HOUR", F.col("hour"), F.col("_next")) - 1).cast("long").alias("missing_hours"),
+    )
+    return gaps.where(F.col("missing_hours") >= min_hours).orderBy("unique_id", "outage_start")
+
+
 def reading_grid_audit(readings: DataFrame) -> DataFrame:
     """Per series: how far the raw readings are from one reading per hour.
 
@@ -260,3 +279,12 @@ SELECT ds, y, unique_id FROM activity_readings
 WHERE unique_id = 7001 AND ds >= TIMESTAMP '2024-01-01 00:00:00' AND ds < TIMESTAMP '2024-02-01 00:00:00'
 ORDER BY ds, y
 """
+
+SERIES_OUTAGE_WINDOWS_SQL = """
+WITH h AS (SELECT DISTINCT unique_id, date_trunc('hour', ds) AS hour FROM activity_readings),
+n AS (SELECT unique_id, hour, lead(hour) OVER (PARTITION BY unique_id ORDER BY hour) AS nxt FROM h)
+SELECT unique_id, hour + INTERVAL 1 HOUR AS outage_start, nxt - INTERVAL 1 HOUR AS outage_end,
+       CAST(date_diff('hour', hour, nxt) - 1 AS BIGINT) AS missing_hours
+FROM n WHERE nxt IS NOT NULL AND date_diff('hour', hour, nxt) - 1 >= 24
+ORDER BY unique_id, outage_start
+"""

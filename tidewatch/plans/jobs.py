@@ -205,6 +205,10 @@ def reading_grid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.reading_grid_audit(readings(spark, data_dir))
 
 
+def series_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid.series_outage_windows(readings(spark, data_dir), 24)
+
+
 def series_time_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.series_time_slice(readings(spark, data_dir), 7001, "2024-01-01 00:00:00", "2024-02-01 00:00:00")
 
