@@ -41,20 +41,34 @@ def month_label(ts: Column | str) -> Column:
     return F.format_string("%04d-%02d", F.year(c), F.month(c))
 
 
-def month_number(ts: Column | str) -> Column:
-    """``MM`` of the written date, ``'01'`` to ``'12'``."""
-    return F.format_string("%02d", F.month(col(ts)))
+def month_start(ts: Column | str) -> Column:
+    """First day of the reading's month: a cheap grouping key that sorts like ``month_label``."""
+    c = col(ts)
+    return F.make_date(F.year(c), F.month(c), F.lit(1))
+
+
+def month_text(month: Column | str) -> Column:
+    """``yyyy-MM`` of a month's first day; format after grouping, on one row per month."""
+    c = col(month)
+    return F.format_string("%04d-%02d", F.year(c), F.month(c))
 
 
-def week_label(ts: Column | str) -> Column:
-    """``YYYY-WW`` with Monday-start weeks numbered within the calendar year.
+def week_key(ts: Column | str) -> Column:
+    """``year * 100 + WW`` for Monday-start weeks numbered within the calendar year.
 
     ``WW = floor((day_of_year + 6 - weekday) / 7)`` with Monday as weekday 0, so
-    days before the year's first Monday fall in week ``00``.
+    days before the year's first Monday fall in week ``00``.  An integer
+    grouping key that sorts like the ``YYYY-WW`` label (see ``week_text``).
     """
     d = day(ts)
     week = F.floor((F.dayofyear(d) + F.lit(6) - F.weekday(d)) / F.lit(7))
-    return F.format_string("%04d-%02d", F.year(d), week.cast("int"))
+    return (F.year(d) * F.lit(100) + week).cast("int")
+
+
+def week_text(key: Column | str) -> Column:
+    """``YYYY-WW`` of a ``week_key``; format after grouping, on one row per week."""
+    k = col(key)
+    return F.format_string("%04d-%02d", F.floor(k / F.lit(100)).cast("int"), (k % F.lit(100)).cast("int"))
 
 
 def dow_number(ts: Column | str) -> Column:

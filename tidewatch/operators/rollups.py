@@ -34,8 +34,9 @@ def series_daily_totals(readings: DataFrame) -> DataFrame:
 def series_monthly_totals(readings: DataFrame) -> DataFrame:
     """One row per series and ``yyyy-MM`` month having rows, with total, count and mean."""
     return (
-        readings.groupBy("unique_id", cal.month_label("ds").alias("month"))
+        readings.groupBy("unique_id", cal.month_start("ds").alias("_m"))
         .agg(F.sum("y").alias("monthly_total"), F.count(F.lit(1)).alias("n_rows"))
+        .select("unique_id", cal.month_text("_m").alias("month"), "monthly_total", "n_rows")
         .withColumn("avg_y", mean("monthly_total", "n_rows"))
     )
 
