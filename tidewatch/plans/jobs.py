@@ -184,6 +184,10 @@ def series_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.series_hour_profile(readings(spark, data_dir))
 
 
+def weekly_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.weekly_seasonal_index(readings(spark, data_dir))
+
+
 # Grid
 def regularize_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.regularize_hourly(readings(spark, data_dir))
