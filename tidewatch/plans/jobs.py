@@ -263,7 +263,7 @@ def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = arrivals_src.validate_arrivals(_arrivals(spark, data_dir))
     quarantine = os.path.join(job_dir(spark, "validate_arrivals", data_dir), "quarantine")
     store.write_table(validated.where(F.col("status") != arrivals_src.OK), quarantine)
-    return validated.orderBy("arrival_id")
+    return validated
 
 
 def _stored_readings(spark: SparkSession, data_dir: str, base: str) -> str:
