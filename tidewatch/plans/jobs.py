@@ -159,6 +159,10 @@ def anomaly_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.anomaly_clustering(readings(spark, data_dir), 5)
 
 
+def anomaly_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.anomaly_persistence(readings(spark, data_dir), 5)
+
+
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.anomaly_context(readings(spark, data_dir), 5, 3)
 
