@@ -14,7 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import anomaly, engagement, grid, overview, ranking, report, rollups, seasonality, trend
+from tidewatch.operators import (
+    anomaly, delivery, engagement, grid, overview, ranking, report, rollups, seasonality, trend,
+)
 from tidewatch.plans import export, merge
 from tidewatch.sources import arrivals as arrivals_src
 from tidewatch.sources import store
@@ -270,6 +272,11 @@ def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated
 
 
+def arrival_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day: accepted readings, late ones (a day or more after their time) and the longest delay."""
+    return delivery.arrival_lateness_report(_arrivals(spark, data_dir))
+
+
 def _stored_readings(spark: SparkSession, data_dir: str, base: str) -> str:
     table = os.path.join(base, "readings")
     if not merge.path_exists(spark, os.path.join(table, "_SUCCESS")):
