@@ -70,19 +70,23 @@ def leaf_paths(messages: DataFrame) -> DataFrame:
             F.array("message_id").alias("path"), F.col("replied").isNull().alias("is_leaf"),
         )
     )
-    while not known.where("next_id IS NOT NULL").isEmpty():
-        above = known.select(
+    # Only paths that don't reach a root yet take part in the next round.
+    complete, growing = known.where("next_id IS NULL"), known.where("next_id IS NOT NULL")
+    while not growing.isEmpty():
+        above = complete.union(growing).select(
             "tree_id", F.col("message_id").alias("next_id"), F.col("next_id").alias("above_next"),
             F.col("score").alias("above_score"), F.col("path").alias("above_path"),
         )
-        known = stored(
-            known.join(above, ["tree_id", "next_id"], "left").select(
+        grown = stored(
+            growing.join(above, ["tree_id", "next_id"], "left").select(
                 "tree_id", "message_id", F.col("above_next").alias("next_id"),
                 (F.col("score") + F.coalesce("above_score", F.lit(0.0))).alias("score"),
                 F.concat(F.coalesce("above_path", F.array().cast("array<bigint>")), "path").alias("path"), "is_leaf",
             ).where("next_id IS NULL OR NOT array_contains(path, next_id)")
         )
-    return known.where("is_leaf").select("tree_id", F.col("message_id").alias("leaf_id"), "path", "score")
+        complete = complete.union(grown.where("next_id IS NULL"))
+        growing = grown.where("next_id IS NOT NULL")
+    return complete.where("is_leaf").select("tree_id", F.col("message_id").alias("leaf_id"), "path", "score")
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
