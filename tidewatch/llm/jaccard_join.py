@@ -9,7 +9,7 @@ documents apart where these already have shingles in common.  The join therefore
 1. Equal shingle sets are joined first and represented by one document.
 2. Every set sends its smallest shingle codes, a share large enough that two linked sets must have
    several of them in common.  Documents with too few repeated ones have no links.
-3. What is left falls into neighbourhoods connected by repeated codes.  Only these documents' texts are moved,
+3. What is left falls into neighbourhoods connected by repeated codes, the rarest that suffice.  Only these documents' texts are moved,
    one neighbourhood to a task (large ones in blocks, each pair of blocks to a task), and joined by pivots.
 """
 
@@ -33,6 +33,12 @@ EXTRA_SHARE = 0.05
 #: Shingles that one block of a neighbourhood holds; a task has two blocks at most.
 BLOCK_SHINGLES = 1_000_000
 
+#: Documents that one block of a neighbourhood holds.
+BLOCK_DOCUMENTS = 2_000
+
+#: Sets up to which a code counts as rare.
+RARE = 24
+
 #: Documents up to which a region is compared pair by pair, and pivots that divide a larger one.
 SMALL_REGION, PIVOTS = 256, 8
 
@@ -74,23 +80,32 @@ def _common(one: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare_all(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Linked pairs of sets (positions), by a product of the matrix of sets and shared codes."""
+    """Linked pairs of sets (positions), from the number of codes that each pair has in common.
+
+    Rare codes are counted for the pairs that have them, frequent ones by a matrix product.
+    """
+    count = len(sets)
     sizes = np.array([len(s) for s in sets])
-    codes, counts = np.unique(np.concatenate(sets), return_counts=True)
-    codes = codes[counts > 1]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for at in range(0, len(codes), 4_096):
-        part = codes[at:at + 4_096]
-        held = np.zeros((len(sets), len(part)), np.float32)
-        for row, own in enumerate(sets):
-            some = own[np.searchsorted(own, part[0]):np.searchsorted(own, part[-1], "right")]
-            if len(some):
-                column = np.searchsorted(part, some)
-                held[row, column[part[column] == some]] = 1.0
+    codes = np.concatenate(sets)
+    order = np.argsort(codes, kind="stable")
+    codes, owners = codes[order], np.repeat(np.arange(count), sizes)[order]
+    starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    holders = np.diff(np.append(starts, len(codes)))
+    common = np.zeros(count * count, np.float32)
+    for size in range(2, min(RARE, count) + 1):
+        held = owners[starts[holders == size][:, None] + np.arange(size)]
+        one, other = np.triu_indices(size, 1)
+        np.add.at(common, (held[:, one] * count + held[:, other]).ravel(), np.float32(1))
+    common = common.reshape(count, count)
+    frequent = np.flatnonzero(holders > RARE)
+    for at in range(0, len(frequent), 2_048):
+        part = frequent[at:at + 2_048]
+        held = np.zeros((count, len(part)), np.float32)
+        for column, code in enumerate(part):
+            held[owners[starts[code]:starts[code] + holders[code]], column] = 1.0
         common += held @ held.T
     union = sizes[:, None] + sizes[None] - common
-    left, right = np.nonzero(np.triu(100 * common >= percent * union, 1))
-    return left, right
+    return np.nonzero(np.triu(100 * common >= percent * union, 1))
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,21 +181,29 @@ def similar_documents(documents: DataFrame, percent: int = 85, width: int = 4) -
     sent = sets.join(represented.select("doc_id"), "doc_id", "left_semi").select(
         "doc_id", "n_shingles", F.explode("codes").alias("code")
     )
-    # Codes that occur in one document only say nothing; those of the others name the first document that has them.
+    # Codes that occur in one document only say nothing.
     by_code = Window.partitionBy("code").orderBy("doc_id")
     repeated = stored(sent.select(
         "doc_id", "n_shingles", "code",
         F.row_number().over(by_code).alias("rank"), F.lead("doc_id").over(by_code).alias("next"),
     ).where("rank > 1 OR next IS NOT NULL").select("doc_id", "n_shingles", "code"))
-    least = 1 + F.floor(EXTRA_SHARE * percent / 100 * F.col("n_shingles"))
-    possible = repeated.groupBy("doc_id", "n_shingles").count().where(F.col("count") >= least)
+    # Linked sets have at least this many of the sent codes in common.
+    shared = 1 + F.floor(EXTRA_SHARE * percent / 100 * F.col("n_shingles"))
+    possible = repeated.groupBy("doc_id", "n_shingles").count().where(F.col("count") >= shared)
     members = stored(repeated.join(possible.select("doc_id"), "doc_id", "left_semi"))
-    firsts = stored(members.groupBy("code").agg(F.min("doc_id").alias("first")))
-    near = members.join(firsts, "code").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a <> b")
+    # So one of them is left when each set puts aside all but one of that number, the most frequent
+    # first: passages that many documents quote then no longer connect them.
+    uses = stored(members.groupBy("code").agg(F.count("*").alias("uses")))
+    by_use = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "code")
+    telling = stored(members.join(uses, "code").withColumn("rank", F.row_number().over(by_use)).where(F.col("rank") >= shared))
+    firsts = stored(telling.groupBy("code").agg(F.min("doc_id").alias("leader")))
+    near = telling.select("code", "doc_id").join(firsts, "code").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).where("a <> b")
     places = component_labels(near).select(F.col("id").alias("doc_id"), F.col("component_id").alias("place"))
 
     sized = stored(places.join(represented.select("doc_id", "n_shingles"), "doc_id"))
-    blocks = sized.groupBy("place").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = sized.groupBy("place").agg(F.ceil(
+        F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
+    ).cast("int").alias("blocks"))
     own_block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     # A document meets every block of its neighbourhood in the task of the two blocks.
     tasks = sized.join(blocks, "place").withColumn("block", own_block).withColumn(
