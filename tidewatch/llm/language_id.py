@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.words import LOWER, find_words, string_bytes
+from tidewatch.llm.words import LOWER, SEPARATOR, find_words, string_bytes
 
 #: Prediction for a text that is null or has no letters.
 UNDETERMINED = "und"
@@ -32,7 +32,7 @@ SAMPLE_DOCUMENTS = 500
 SAMPLE_WORDS = 10_000
 
 #: Bytes of text whose words are scored together.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 4_000_000
 
 #: Words that take part in one forward pass, and the bytes of a word after which the next part counts as a word.
 PASS_WORDS, PART_BYTES = 20_000, 32
@@ -203,7 +203,7 @@ def _word_parts(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray,
     if not len(starts):
         return starts, starts
     stops = np.append(starts[1:], len(data))
-    blank = np.cumsum(np.isin(data, (9, 10, 11, 12, 13, 32)))
+    blank = np.cumsum(SEPARATOR[data], dtype=np.int32)
     lengths = stops - starts - (blank[stops - 1] - blank[starts])
     parts = -(-lengths // PART_BYTES)
     number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)

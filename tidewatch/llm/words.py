@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are turned into codes together; bounds the memory of a step.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 2_000_000
 
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
