@@ -93,3 +93,20 @@ def hour_of_day(ts: Column | str) -> Column:
 def ntz(text: str) -> Column:
     """A ``timestamp_ntz`` literal from ``yyyy-MM-dd HH:mm:ss`` text."""
     return F.lit(text).cast("timestamp_ntz")
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Clock hours from one hour start to another, whatever the session's time zone skips or repeats."""
+    start, end = (F.col(t) if isinstance(t, str) else t for t in (start, end))
+    return (F.date_diff(end, start) * 24 + F.hour(end) - F.hour(start)).cast("long")
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one zone-free time to another, whatever the session's time zone skips or repeats."""
+    start, end = (F.col(t) if isinstance(t, str) else t for t in (start, end))
+
+    def of_day(ts: Column) -> Column:
+        seconds = F.extract(F.lit("SECOND"), ts) * 1_000_000
+        return (F.hour(ts) * 60 + F.minute(ts)).cast("long") * 60_000_000 + seconds.cast("long")
+
+    return F.date_diff(end, start).cast("long") * 86_400_000_000 + of_day(end) - of_day(start)

@@ -26,7 +26,7 @@ def arrival_lateness_report(arrivals: DataFrame) -> DataFrame:
     delay floored to whole days.  A grouped aggregate per day, combined
     map-side.
     """
-    delay = F.timestamp_diff("MICROSECOND", F.col("ds"), F.col("arrived_at"))
+    delay = cal.micros_between("ds", "arrived_at")
     late = F.col("arrived_at") >= F.col("ds") + F.expr("INTERVAL 24 HOURS")
     per_day = (
         valid_arrivals(arrivals)

@@ -76,7 +76,7 @@ def regularize_daily(readings: DataFrame) -> DataFrame:
 
 def _hours_in_range(readings: DataFrame) -> Column:
     lo, hi = _bounds(readings, "hour")
-    return F.timestamp_diff("HOUR", lo, hi) + F.lit(1)
+    return cal.hours_between(lo, hi) + F.lit(1)
 
 
 def grid_active_rate(readings: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def series_outage_windows(readings: DataFrame, min_hours: int = 24) -> DataFrame
         "unique_id",
         (F.col("hour") + _step("hour")).alias("outage_start"),
         (F.col("_next") - _step("hour")).alias("outage_end"),
-        (F.timestamp_diff("HOUR", F.col("hour"), F.col("_next")) - 1).cast("long").alias("missing_hours"),
+        (cal.hours_between(F.col("hour"), F.col("_next")) - 1).cast("long").alias("missing_hours"),
     )
     return gaps.where(F.col("missing_hours") >= min_hours).orderBy("unique_id", "outage_start")
 
@@ -201,7 +201,7 @@ def reading_grid_audit(readings: DataFrame) -> DataFrame:
         F.col("zero_rows").cast("long").alias("zero_rows"),
         "first_hour",
         "last_hour",
-        (F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour")) + 1 - F.col("_hours"))
+        (cal.hours_between(F.col("first_hour"), F.col("last_hour")) + 1 - F.col("_hours"))
         .cast("long")
         .alias("missing_hours"),
     ).orderBy("unique_id")

@@ -52,7 +52,7 @@ def conform_readings(df: DataFrame, id_col: str = "unique_id", time_col: str = "
     row is read rather than silently loading a NULL.
     """
     ds = F.col(time_col).cast("timestamp_ntz")
-    y = F.try_cast(F.col(value_col).cast("string"), "decimal(10,2)")
+    y = F.col(value_col).cast("string").try_cast("decimal(10,2)")
     uid = F.col(id_col).cast("long")
     return df.select(
         F.when(ds.isNull(), F.raise_error(F.lit("reading time is NULL or not a time")))

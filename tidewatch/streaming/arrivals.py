@@ -179,9 +179,10 @@ def stream_hourly_totals(spark: SparkSession, folder: str, root: str, files_per_
         replace_partitions(_hourly_from_winners(winners), t.hourly, "day", t.staging)
 
     _run(arrivals_stream(spark, folder, files_per_batch), handle, t.checkpoint("hourly"))
+    schema = "unique_id bigint, hour timestamp_ntz, hourly_total decimal(20,2), n_readings bigint"
     if not path_exists(spark, t.hourly):
-        return spark.createDataFrame([], "unique_id bigint, hour timestamp_ntz, hourly_total decimal(20,2), n_readings bigint")
-    return spark.read.parquet(t.hourly).select("unique_id", "hour", "hourly_total", "n_readings")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(t.hourly).select("unique_id", "hour", "hourly_total", "n_readings")
 
 
 def _alerts(batch: DataFrame, stats: DataFrame, threshold: float) -> DataFrame:
@@ -254,7 +255,8 @@ def stream_spike_watch(spark: SparkSession, folder: str, root: str, history: Dat
     stats.unpersist()
     if not path_exists(spark, t.spike_hours):
         return spark.createDataFrame([], "hour timestamp_ntz, series_alerting bigint, share_pct double, max_z double")
-    return spark.read.parquet(t.spike_hours).select(
+    stored_hours = "hour timestamp_ntz, series_alerting bigint, _max_z double"
+    return spark.read.schema(stored_hours).parquet(t.spike_hours).select(
         "hour",
         "series_alerting",
         pct_of(as_decimal("series_alerting"), as_decimal(total_series)).alias("share_pct"),

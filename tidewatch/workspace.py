@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "tidewatch.workspace"
 
@@ -38,3 +39,15 @@ def job_dir(spark: SparkSession, job: str, source: str = "") -> str:
     """A folder for one job's stored tables, distinct per input source."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12] if source else "default"
     return os.path.join(workspace_root(spark), "tidewatch", job, tag)
+
+
+def stored_profile(profile: DataFrame) -> DataFrame:
+    """A small aggregate, such as one row per series, computed once and read back from a stored table.
+
+    Its size is then known before a join with it is planned: below the session's broadcast
+    threshold the larger side isn't shuffled, above it a dominant key is still split.
+    """
+    spark = profile.sparkSession
+    path = os.path.join(job_dir(spark, "profiles"), uuid.uuid4().hex)
+    profile.write.parquet(path)
+    return spark.read.schema(profile.schema).parquet(path)
