@@ -62,7 +62,10 @@ def test_similar_documents(documents):
     assert got == {i: (len(s), groups[i]) for i, s in sets.items()}
 
 
-def test_repeated_windows_are_removed(documents):
+@pytest.mark.parametrize("group_bytes", [repeats.GROUP_BYTES, 20_000])
+def test_repeated_windows_are_removed(documents, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 2 * group_bytes)
     seen, want = set(), {}
     for row in documents.orderBy("doc_id").collect():
         words = _words(row.text)
@@ -77,6 +80,13 @@ def test_repeated_windows_are_removed(documents):
     assert got == want
 
 
+def test_repeats_in_rows_without_or_with_equal_ids(spark):
+    passage = " ".join(_prose(3, 30))
+    rows = [(None, passage), (None, None), (4, passage), (4, passage), (2, "short"), (2, None)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 0, 0), (0, 30, 30), (2, 0, 0), (2, 1, 0), (4, 30, 0), (4, 30, 30)]
+
+
 def test_linked_vectors(spark):
     import numpy as np
 

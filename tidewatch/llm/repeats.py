@@ -4,19 +4,25 @@ A repeated sequence of ``length`` words holds a whole block of half that length,
 the start of the document where it was first.  These fixed blocks are the index, and every
 window of a block's length in any document probes it.  Around the hits, whole windows of
 ``length`` words are compared; those that follow each other make up the maximal repeats.
+
+Documents are dealt into groups of a few megabytes.  A group sends each code once, however
+often it has it, and packed with others of the same bucket; the answer names the codes
+that occur elsewhere, and the group finds their places in its texts again.  So a passage that
+very many documents share costs one code for each group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.words import mix, word_codes
 
+#: Bytes of text in a group of documents, and bytes of text whose codes share a bucket, on average.
+GROUP_BYTES, BUCKET_BYTES = 4_000_000, 8_000_000
+
 _STEPS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -28,64 +34,56 @@ def window_codes(codes: np.ndarray, length: int, step: np.uint64 = _STEPS[0]) ->
     return mix(windows)
 
 
-def _rows(ids: pa.Array, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index, document and position of every whole window in a group of texts."""
+def _group_words(group: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A group's rows by doc_id, the codes of all their words, and the bounds of each row's words."""
+    group = group.set_column(group.schema.get_field_index("text"), "text", group["text"].cast(pa.large_string()))
+    group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+    codes, bounds, done = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    for _, own, found in word_codes(pa.concat_arrays(group["text"].chunks)):
+        codes.append(found)
+        bounds.append(own[1:] + done)
+        done += len(found)
+    return group, np.concatenate(codes), np.concatenate(bounds)
+
+
+def _window_starts(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index, row and position in the row of every whole window of a group."""
     counts = np.maximum(np.diff(bounds) - length + 1, 0)
     position = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(bounds[:-1], counts) + position, np.repeat(ids.to_numpy(zero_copy_only=False), counts), position
+    return np.repeat(bounds[:-1], counts) + position, np.repeat(np.arange(len(counts)), counts), position
 
 
-def _positions(column: pa.Array, row: int, words: int) -> np.ndarray:
-    """The positions listed for a row, as a mask over its words."""
-    mask = np.zeros(words, bool)
-    if column[row].is_valid:
-        mask[column[row].values.to_numpy(zero_copy_only=False)] = True
-    return mask
+def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Runs of numbers, one after each start, as binary values."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """Windows of ``length`` words that also start earlier: doc_id, position."""
-    block = length // 2
+def _unpack(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in packed binary values, and the row of each."""
+    parts = [np.frombuffer(value.as_buffer(), kind) for value in column]
+    return np.concatenate([np.zeros(0, kind), *parts]), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+
 
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, bounds, codes in word_codes(batch.column("text")):
-                ids = batch.column("doc_id").slice(row, len(bounds) - 1)
-                at, owners, position = _rows(ids, bounds, block)
-                # 48 bits are enough here: a chance hit only costs a comparison.
-                short = (window_codes(codes, block)[at] >> np.uint64(16)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(short), pa.array(owners), pa.array(position.astype(np.int32))], names=["code", "doc_id", "position"]
-                )
-
-    in_index = F.col("position") % block == 0
-    by_code = Window.partitionBy("code").orderBy(in_index.desc())
-    hits = texts.mapInArrow(probes, "code long, doc_id long, position int").select(
-        "doc_id", "position",
-        F.first(in_index).over(by_code.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("indexed"),
-        F.row_number().over(by_code).alias("rank"), F.lead("position").over(by_code).alias("next"),
-    ).where("indexed AND (rank > 1 OR next IS NOT NULL)")
-    listed = hits.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, bounds, codes in word_codes(batch.column("text")):
-                ids = batch.column("doc_id").slice(first, len(bounds) - 1)
-                hit = np.concatenate([
-                    _positions(batch.column("positions"), first + k, int(n)) for k, n in enumerate(np.diff(bounds))
-                ])
-                at, owners, position = _rows(ids, bounds, length)
-                before = np.concatenate([[0], np.cumsum(hit)])
-                near = before[at + length - block + 1] > before[at]
-                one, two = (window_codes(codes, length, step)[at[near]].view(np.int64) for step in _STEPS)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(one), pa.array(two), pa.array(owners[near]), pa.array(position[near].astype(np.int32))],
-                    names=["code", "check", "doc_id", "position"],
-                )
-
-    windows = texts.join(listed, "doc_id", "left").mapInArrow(candidates, "code long, check long, doc_id long, position int")
-    in_order = Window.partitionBy("code", "check").orderBy("doc_id", "position")
-    return windows.withColumn("rank", F.row_number().over(in_order)).where("rank > 1").select("doc_id", "position")
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys start."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+
+
+def _buckets(codes: np.ndarray, buckets: int) -> np.ndarray:
+    return (codes >> np.uint64(34)) % np.uint64(buckets)
+
+
+def _short(codes: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket and last 32 bits of a code: enough for the index, as a chance hit only costs a comparison."""
+    return _buckets(codes, buckets) << np.uint64(32) | codes & np.uint64(0xFFFFFFFF)
+
+
+def _answer(packed: pa.Table, codes: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> pa.Table:
+    """The chosen codes, packed for the groups that sent them."""
+    starts = _runs(rows[chosen])
+    senders = packed["place"].to_numpy()[rows[chosen][starts]]
+    return pa.table({"place": pa.array(senders, pa.int64()), "codes": _pack(codes[chosen], starts)})
 
 
 def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
@@ -94,29 +92,106 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
     A window is ``length`` (an even number) consecutive words of one document.  It is a repeat if the same
     words also start earlier: in a document with a smaller doc_id, or before it in its own.
     Repeats are judged on the texts as they are, not on what is left of them.  ``kept`` has
-    the remaining words with one space between them.  Null texts have no words.  doc_id is unique.
+    the remaining words with one space between them.  Null texts have no words.  Rows without
+    doc_id come last; of rows with equal doc_ids, any one may count as the earlier.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    repeats = repeated_windows(texts, length).groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, removed, kept = [], [], []
-            for row, text in enumerate(batch.column("text")):
-                words = (text.as_py() or "").encode().split()
-                counts.append(len(words))
-                if batch.column("positions")[row].is_valid:
-                    starts = _positions(batch.column("positions"), row, len(words)).astype(np.int64)
-                    covered = np.cumsum(starts)
-                    covered[length:] -= covered[:-length].copy()
-                    words = [word for word, gone in zip(words, covered) if not gone]
-                removed.append(counts[-1] - len(words))
-                kept.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())
-            ], names=["doc_id", "n_words", "n_removed", "kept"])
-
-    return texts.join(repeats, "doc_id", "left").mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept string")
+    block = length // 2
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups, buckets = size // GROUP_BYTES + 1, size // BUCKET_BYTES + 1
+    texts = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("place")
+    )
+
+    def probe(group: pa.Table) -> pa.Table:
+        """Codes of all windows of a block's length, by bucket and by whether they are blocks and occur twice."""
+        _, codes, bounds = _group_words(group)
+        at, _, position = _window_starts(bounds, block)
+        found, which, times = np.unique(_short(window_codes(codes, block)[at], buckets), return_inverse=True, return_counts=True)
+        indexed = np.zeros(len(found), bool)
+        indexed[which[position % block == 0]] = True
+        kinds = found >> np.uint64(32) << np.uint64(2) | indexed.astype(np.uint64) << np.uint64(1) | (times > 1).astype(np.uint64)
+        order = np.argsort(kinds, kind="stable")
+        starts = _runs(kinds[order])
+        kind = kinds[order][starts].astype(np.int64)
+        return pa.table({
+            "bucket": kind >> 2, "indexed": kind & 2 > 0, "twice": kind & 1 > 0,
+            "place": np.full(len(starts), group["place"][0].as_py()), "codes": _pack(found[order].astype(np.uint32), starts),
+        })
+
+    def look_up(packed: pa.Table) -> pa.Table:
+        """Codes of indexed blocks that occur more than once, for every group that has them."""
+        codes, rows = _unpack(packed["codes"], np.uint32)
+        found, which = np.unique(codes, return_inverse=True)
+        times = np.bincount(which, 1 + packed["twice"].to_numpy()[rows], len(found))
+        indexed = np.bincount(which, packed["indexed"].to_numpy()[rows], len(found))
+        hit = (times > 1) & (indexed > 0)
+        whole = codes.astype(np.uint64) | np.uint64(packed["bucket"][0].as_py()) << np.uint64(32)
+        return _answer(packed, whole, rows, hit[which])
+
+    def extend(group: pa.Table, hits: pa.Table) -> pa.Table:
+        """Codes of the whole windows around hits, each with the first document of the group that has it."""
+        group, codes, bounds = _group_words(group)
+        at, _, _ = _window_starts(bounds, block)
+        hit = np.zeros(len(codes) + 1, np.int64)
+        hit[at + 1] = np.isin(_short(window_codes(codes, block)[at], buckets), _unpack(hits["codes"], np.uint64)[0])
+        before = np.cumsum(hit)
+        at, owners, _ = _window_starts(bounds, length)
+        near = before[at + length - block + 1] > before[at]
+        at, owners = at[near], owners[near]
+        one, two = (window_codes(codes, length, step)[at] for step in _STEPS)
+        first = np.sort(np.unique(one, return_index=True)[1])
+        first = first[np.argsort(_buckets(one[first], buckets), kind="stable")]
+        bucket = _buckets(one[first], buckets).astype(np.int64)
+        starts = _runs(bucket)
+        ids = group["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        return pa.table({
+            "bucket": bucket[starts], "place": np.full(len(starts), group["place"][0].as_py() if len(group) else 0),
+            "codes": _pack(one[first], starts), "checks": _pack(two[first].astype(np.uint32), starts),
+            "owners": _pack(ids[owners[first]], starts),
+        })
+
+    def compare(packed: pa.Table) -> pa.Table:
+        """Codes of windows that an earlier document of another group has, for every group that repeats them."""
+        codes, rows = _unpack(packed["codes"], np.uint64)
+        checks, owners = _unpack(packed["checks"], np.uint32)[0], _unpack(packed["owners"], np.int64)[0]
+        order = np.lexsort((packed["place"].to_numpy()[rows], owners, checks, codes))
+        same = (codes[order][1:] == codes[order][:-1]) & (checks[order][1:] == checks[order][:-1])
+        later = np.zeros(len(codes), bool)
+        later[order[1:][same]] = True
+        return _answer(packed, codes, rows, later)
+
+    def keep(group: pa.Table, repeats: pa.Table) -> pa.Table:
+        group, codes, bounds = _group_words(group)
+        at, _, _ = _window_starts(bounds, length)
+        windows = window_codes(codes, length)[at]
+        repeated = np.ones(len(at), bool)
+        repeated[np.unique(windows, return_index=True)[1]] = False
+        repeated |= np.isin(windows, _unpack(repeats["codes"], np.uint64)[0])
+        edges = np.zeros(len(codes) + 1, np.int64)
+        edges[at[repeated]] += 1
+        edges[at[repeated] + length] -= 1
+        gone = np.cumsum(edges)[:-1] > 0
+        kept = []
+        for text, begin, end in zip(group["text"], bounds[:-1], bounds[1:]):
+            words = (text.as_py() or "").encode().split()
+            if gone[begin:end].any():
+                words = [word for word, out in zip(words, gone[begin:end], strict=True) if not out]
+            kept.append(b" ".join(words).decode())
+        removed = np.concatenate([[0], np.cumsum(gone)])
+        return pa.table({
+            "doc_id": group["doc_id"], "n_words": np.diff(bounds), "n_removed": removed[bounds[1:]] - removed[bounds[:-1]],
+            "kept": pa.array(kept, pa.string()),
+        })
+
+    sent = "bucket long, place long, codes binary"
+    answer = "place long, codes binary"
+    hits = texts.groupBy("place").applyInArrow(probe, "bucket long, indexed boolean, twice boolean, place long, codes binary").groupBy(
+        "bucket").applyInArrow(look_up, answer)
+    repeats = texts.groupBy("place").cogroup(hits.groupBy("place")).applyInArrow(
+        extend, f"{sent}, checks binary, owners binary").groupBy("bucket").applyInArrow(compare, answer)
+    return texts.groupBy("place").cogroup(repeats.groupBy("place")).applyInArrow(
+        keep, "doc_id long, n_words long, n_removed long, kept string"
+    )
 
 
 def kept_words(documents: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _slices(data: np.ndarray) -> Iterator[np.ndarray]:
     """A long text in parts of about GROUP_BYTES that end at a separator."""
     while len(data) > GROUP_BYTES:
-        cut = np.flatnonzero(SEPARATOR[data[GROUP_BYTES:2 * GROUP_BYTES]])
-        end = GROUP_BYTES + int(cut[0]) if len(cut) else min(len(data), 2 * GROUP_BYTES)
+        rest = SEPARATOR[data[GROUP_BYTES:]]
+        end = GROUP_BYTES + int(rest.argmax()) if rest.any() else len(data)
         yield data[:end]
         data = data[end:]
     yield data
@@ -80,7 +80,7 @@ def word_codes(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.
     """Groups of consecutive rows: (first row, bounds, codes).
 
     Row ``first + i`` has the words ``codes[bounds[i]:bounds[i + 1]]``.  Null and empty texts
-    have none.  With ``lower``, A-Z count as a-z.  A word longer than GROUP_BYTES is cut.
+    have none.  With ``lower``, A-Z count as a-z.
     """
     data, offsets = string_bytes(column)
     row = 0
