@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import shutil
 import tempfile
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -134,6 +135,35 @@ def test_upsert_by_month_rewrites_only_touched_months_and_is_idempotent(spark, f
     assert again == first
 
 
+def test_merge_stopped_while_replacing_partitions_loses_nothing(spark, feed, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stopped-")
+    table = os.path.join(root, "readings")
+    store_readings_by_month(spark.createDataFrame(STORED, READINGS_SCHEMA), table)
+    accepted = arr.valid_arrivals(feed)
+    touched = "month=" + _t(0).strftime("%Y-%m")
+
+    def stop(self):
+        """What a stop between deleting an old partition and renaming the new one leaves."""
+        shutil.rmtree(os.path.join(table, touched))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(merge.PartitionedTable, "_apply", stop)
+        merge.upsert_by_month(spark, table, accepted, os.path.join(root, "staging"))
+    assert not os.path.exists(os.path.join(table, touched))
+    merge.upsert_by_month(spark, table, accepted, os.path.join(root, "staging"))
+    assert sorted(tuple(r) for r in read_by_month(spark, table).select("ds", "y", "unique_id").collect()) == _merged_by_hand()
+
+
+def test_source_version_changes_with_the_files(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="version-"), "t")
+    spark.range(3).write.parquet(folder)
+    before = merge.source_version(spark, folder)
+    assert merge.source_version(spark, folder) == before
+    spark.range(3).write.mode("append").parquet(folder)
+    assert merge.source_version(spark, folder) != before
+
+
 def test_refresh_daily_rollup_equals_full_recompute(spark, feed):
     root = tempfile.mkdtemp(prefix="rollup-")
     table = os.path.join(root, "readings")

@@ -277,6 +277,11 @@ def arrival_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.arrival_lateness_report(_arrivals(spark, data_dir))
 
 
+def _merge_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The job's folder for the readings as they are now; changed readings are stored afresh."""
+    return os.path.join(job_dir(spark, job, data_dir), merge.source_version(spark, readings_path(data_dir)))
+
+
 def _stored_readings(spark: SparkSession, data_dir: str, base: str) -> str:
     table = os.path.join(base, "readings")
     if not merge.path_exists(spark, os.path.join(table, "_SUCCESS")):
@@ -286,7 +291,7 @@ def _stored_readings(spark: SparkSession, data_dir: str, base: str) -> str:
 
 def upsert_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge accepted deliveries into the stored readings (by month) and return the merged table."""
-    base = job_dir(spark, "upsert_arrivals", data_dir)
+    base = _merge_dir(spark, "upsert_arrivals", data_dir)
     table = _stored_readings(spark, data_dir, base)
     accepted = arrivals_src.valid_arrivals(_arrivals(spark, data_dir))
     merge.upsert_by_month(spark, table, accepted, os.path.join(base, "staging"))
@@ -295,16 +300,16 @@ def upsert_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge deliveries, then rewrite only the touched series-days of the stored daily rollup."""
-    base = job_dir(spark, "incremental_rollup_refresh", data_dir)
+    base = _merge_dir(spark, "incremental_rollup_refresh", data_dir)
     table = _stored_readings(spark, data_dir, base)
-    rollup = os.path.join(base, "daily")
+    rollup, staging = os.path.join(base, "daily"), os.path.join(base, "staging")
     if not merge.path_exists(spark, os.path.join(rollup, "_SUCCESS")):
-        merge.store_daily_rollup(store.read_by_month(spark, table).drop("month"), rollup)
+        stored = merge.readings_by_month(spark, table, staging).read()
+        merge.store_daily_rollup(stored.drop("month"), rollup)
     accepted = arrivals_src.valid_arrivals(_arrivals(spark, data_dir))
-    staging = os.path.join(base, "staging")
     winners = merge.upsert_by_month(spark, table, accepted, staging)
     merge.refresh_daily_rollup(spark, rollup, table, winners, staging)
-    return spark.read.parquet(rollup).select("unique_id", "day", "daily_total", "n_rows")
+    return spark.read.schema(merge.DAILY_SCHEMA).parquet(rollup).select("unique_id", "day", "daily_total", "n_rows")
 
 
 # Reports

@@ -2,57 +2,117 @@
 
 The readings table is stored by month (see :mod:`tidewatch.sources.store`),
 and the daily rollup likewise.  A merge computes the new content of the
-months that the winning deliveries touch, writes it to a staging folder of
-its own, and then replaces exactly those month partitions (dynamic partition
-overwrite).  Applying the same deliveries again yields the same table, so a
-run stopped at any point can simply be repeated.
+months that the winning deliveries touch and replaces exactly those partitions
+(see :class:`PartitionedTable`).  Applying the same deliveries again yields the same
+table, so a run stopped at any point can simply be repeated.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewatch.functions import calendar as cal
 from tidewatch.operators.rollups import series_daily_totals
 from tidewatch.sources.arrivals import latest_per_key
-from tidewatch.sources.store import BY_MONTH_SCHEMA, read_by_month
+from tidewatch.sources.store import BY_MONTH_SCHEMA
+
+
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("unique_id", T.LongType(), True),
+        T.StructField("day", T.DateType(), True),
+        T.StructField("daily_total", T.DecimalType(20, 2), True),
+        T.StructField("n_rows", T.LongType(), True),
+        T.StructField("month", T.StringType(), True),
+    ]
+)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    files, hpath = _file_system(spark, path)
+    return files.exists(hpath)
+
 
+def _rename(spark: SparkSession, path: str, to: str) -> None:
+    files, hpath = _file_system(spark, path)
+    if not files.rename(hpath, _file_system(spark, to)[1]):
+        raise OSError(f"could not rename {path} to {to}")
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
+def source_version(spark: SparkSession, path: str) -> str:
+    """A short text that changes when files below ``path`` are added, removed or rewritten; no file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    seen = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mark")).first()
+    return f"{seen['n']}-{(seen['mark'] or 0) % 2**64:016x}"
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str, staging_root: str) -> None:
-    """Replace the partitions of ``path`` present in ``df`` with ``df``'s rows.
 
-    ``df`` may read from ``path`` itself, so it is first written to a fresh
-    staging folder; the staged copy then overwrites the target's matching
-    partitions and leaves every other partition untouched.
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A stored table whose partitions are replaced whole, also when a run is stopped half-way.
+
+    New content is first written beside the table and marked as ready by one rename.  Replacing
+    partitions deletes the old ones before the new ones are in place, so every read
+    first applies what a stopped run left ready.
     """
-    spark = df.sparkSession
-    stage = os.path.join(staging_root, f"stage-{uuid.uuid4().hex}")
-    df.write.partitionBy(partition_col).parquet(stage)
-    staged = spark.read.schema(df.schema).parquet(stage)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    _remove_own(spark, stage)
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    part: str
+    staging: str
+
+    @property
+    def _ready(self) -> str:
+        return os.path.join(self.staging, f"ready-{os.path.basename(self.path)}")
+
+    def finish(self) -> None:
+        """Apply what a stopped run left ready; its folder stays, under another name."""
+        if path_exists(self.spark, self._ready):
+            self._apply()
+
+    def read(self) -> DataFrame:
+        """The table's rows; none if nothing was stored yet."""
+        self.finish()
+        if path_exists(self.spark, self.path):
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.createDataFrame([], self.schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has by these rows, which may come from :meth:`read`."""
+        fresh = os.path.join(self.staging, f"writing-{uuid.uuid4().hex}")
+        rows.select(*self.schema.names).write.partitionBy(self.part).parquet(fresh)
+        self.finish()
+        _rename(self.spark, fresh, self._ready)
+        files, applied = _file_system(self.spark, self._apply())
+        files.delete(applied, True)
+
+    def _apply(self) -> str:
+        """Put ready content in place; returns the folder that holds it from then on."""
+        (
+            self.spark.read.schema(self.schema).parquet(self._ready)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.part)
+            .parquet(self.path)
+        )
+        applied = os.path.join(self.staging, f"applied-{uuid.uuid4().hex}")
+        _rename(self.spark, self._ready, applied)
+        return applied
+
+
+def readings_by_month(spark: SparkSession, path: str, staging: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, BY_MONTH_SCHEMA, "month", staging)
 
 
 def merge_readings(current: DataFrame, winners: DataFrame) -> DataFrame:
@@ -76,10 +136,9 @@ def upsert_by_month(spark: SparkSession, table_path: str, accepted: DataFrame, s
     """
     winners = latest_per_key(accepted).withColumn("month", cal.month_label("ds"))
     months = winners.select("month").distinct()
-    stored = read_by_month(spark, table_path)
-    touched = stored.join(F.broadcast(months), "month", "left_semi")
-    merged = merge_readings(touched, winners).withColumn("month", cal.month_label("ds"))
-    replace_partitions(merged.select(*[f.name for f in BY_MONTH_SCHEMA.fields]), table_path, "month", staging_root)
+    table = readings_by_month(spark, table_path, staging_root)
+    touched = table.read().join(F.broadcast(months), "month", "left_semi")
+    table.replace(merge_readings(touched, winners).withColumn("month", cal.month_label("ds")))
     return winners
 
 
@@ -94,19 +153,20 @@ def refresh_daily_rollup(spark: SparkSession, rollup_path: str, readings_path: s
     touched_days = winners.select("unique_id", cal.day("ds").alias("day")).distinct()
     months = winners.select(cal.month_label("ds").alias("month")).distinct()
     readings = (
-        read_by_month(spark, readings_path)
+        readings_by_month(spark, readings_path, staging_root).read()
         .join(F.broadcast(months), "month", "left_semi")
         .withColumn("day", cal.day("ds"))
         .join(touched_days, ["unique_id", "day"], "left_semi")
         .select("ds", "y", "unique_id")
     )
     fresh = series_daily_totals(readings)
-    rollup = spark.read.parquet(rollup_path).join(F.broadcast(months), "month", "left_semi")
-    kept = rollup.join(touched_days, ["unique_id", "day"], "left_anti")
+    rollup = PartitionedTable(spark, rollup_path, DAILY_SCHEMA, "month", staging_root)
+    stored = rollup.read().join(F.broadcast(months), "month", "left_semi")
+    kept = stored.join(touched_days, ["unique_id", "day"], "left_anti")
     updated = kept.select("unique_id", "day", "daily_total", "n_rows").unionByName(fresh).withColumn(
         "month", cal.month_label("day")
     )
-    replace_partitions(updated, rollup_path, "month", staging_root)
+    rollup.replace(updated)
 
 
 def store_daily_rollup(readings: DataFrame, path: str) -> None:

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tidewatch.functions import calendar as cal
 from tidewatch.functions.numeric import as_decimal, pct_of, round_double
 from tidewatch.functions.zscore import moments, z_exceeds, z_value
-from tidewatch.plans.merge import path_exists, replace_partitions
+from tidewatch.plans.merge import PartitionedTable, path_exists
 from tidewatch.sources.arrivals import ARRIVALS_SCHEMA, OK, latest_per_key, with_status
 
 ACCEPTED_SCHEMA = T.StructType(
@@ -72,6 +72,32 @@ ALERT_SCHEMA = T.StructType(
     ]
 )
 
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("unique_id", T.LongType(), True),
+        T.StructField("hour", T.TimestampNTZType(), True),
+        T.StructField("hourly_total", T.DecimalType(20, 2), True),
+        T.StructField("n_readings", T.LongType(), True),
+        T.StructField("day", T.DateType(), True),
+    ]
+)
+ALERT_KEY_SCHEMA = T.StructType(
+    [
+        T.StructField("hour", T.TimestampNTZType(), True),
+        T.StructField("unique_id", T.LongType(), True),
+        T.StructField("z", T.DoubleType(), True),
+        T.StructField("day", T.DateType(), True),
+    ]
+)
+SPIKE_HOUR_SCHEMA = T.StructType(
+    [
+        T.StructField("hour", T.TimestampNTZType(), True),
+        T.StructField("series_alerting", T.LongType(), True),
+        T.StructField("max_z", T.DoubleType(), True),
+        T.StructField("day", T.DateType(), True),
+    ]
+)
+
 
 def arrivals_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(ARRIVALS_SCHEMA)
@@ -127,6 +153,9 @@ class ArrivalTables:
         self.spike_hours = os.path.join(root, "spike_hours")
         self.staging = os.path.join(root, "staging")
 
+    def by_day(self, spark: SparkSession, path: str, schema: T.StructType) -> PartitionedTable:
+        return PartitionedTable(spark, path, schema, "day", self.staging)
+
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "checkpoints", name)
 
@@ -167,22 +196,18 @@ def stream_hourly_totals(spark: SparkSession, folder: str, root: str, files_per_
     days, and recomputes the hourly totals of the same days.
     """
     t = ArrivalTables(root)
+    winners, hourly = t.by_day(spark, t.winners, WINNER_SCHEMA), t.by_day(spark, t.hourly, HOURLY_SCHEMA)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         fresh = latest_per_key(_accepted(batch)).withColumn("day", cal.day("ds"))
         days = fresh.select("day").distinct()
-        stored = _read_or_empty(spark, t.winners, WINNER_SCHEMA).join(F.broadcast(days), "day", "left_semi")
+        stored = winners.read().join(F.broadcast(days), "day", "left_semi")
         merged = latest_per_key(stored.unionByName(fresh).select("arrival_id", "arrived_at", "unique_id", "ds", "y"))
-        merged = merged.withColumn("day", cal.day("ds")).select(*[f.name for f in WINNER_SCHEMA.fields])
-        replace_partitions(merged, t.winners, "day", t.staging)
-        winners = _read_or_empty(spark, t.winners, WINNER_SCHEMA).join(F.broadcast(days), "day", "left_semi")
-        replace_partitions(_hourly_from_winners(winners), t.hourly, "day", t.staging)
+        winners.replace(merged.withColumn("day", cal.day("ds")))
+        hourly.replace(_hourly_from_winners(winners.read().join(F.broadcast(days), "day", "left_semi")))
 
     _run(arrivals_stream(spark, folder, files_per_batch), handle, t.checkpoint("hourly"))
-    schema = "unique_id bigint, hour timestamp_ntz, hourly_total decimal(20,2), n_readings bigint"
-    if not path_exists(spark, t.hourly):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(t.hourly).select("unique_id", "hour", "hourly_total", "n_readings")
+    return hourly.read().select("unique_id", "hour", "hourly_total", "n_readings")
 
 
 def _alerts(batch: DataFrame, stats: DataFrame, threshold: float) -> DataFrame:
@@ -226,6 +251,8 @@ def stream_spike_watch(spark: SparkSession, folder: str, root: str, history: Dat
     """
     t = ArrivalTables(root)
     stats = moments(history).cache()
+    alert_keys = t.by_day(spark, t.alert_keys, ALERT_KEY_SCHEMA)
+    spike_hours = t.by_day(spark, t.spike_hours, SPIKE_HOUR_SCHEMA)
     total_series = history.agg(F.count_distinct("unique_id")).scalar()
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -233,32 +260,24 @@ def stream_spike_watch(spark: SparkSession, folder: str, root: str, history: Dat
             cal.hour_start("ds").alias("hour"), "unique_id", "z", "day"
         )
         days = alerts.select("day").distinct()
-        schema = "hour timestamp_ntz, unique_id bigint, z double, day date"
-        stored = (
-            spark.read.schema(schema).parquet(t.alert_keys) if path_exists(spark, t.alert_keys)
-            else spark.createDataFrame([], schema)
-        ).join(F.broadcast(days), "day", "left_semi")
+        stored = alert_keys.read().join(F.broadcast(days), "day", "left_semi")
         keys = (
             stored.unionByName(alerts)
             .groupBy("hour", "unique_id")
             .agg(F.max("z").alias("z"))
             .withColumn("day", cal.day("hour"))
         )
-        replace_partitions(keys, t.alert_keys, "day", t.staging)
-        current = spark.read.schema(schema).parquet(t.alert_keys).join(F.broadcast(days), "day", "left_semi")
-        hours = current.groupBy("hour").agg(
-            F.count(F.lit(1)).alias("series_alerting"), F.max("z").alias("_max_z")
-        ).withColumn("day", cal.day("hour"))
-        replace_partitions(hours, t.spike_hours, "day", t.staging)
+        alert_keys.replace(keys)
+        current = alert_keys.read().join(F.broadcast(days), "day", "left_semi")
+        spike_hours.replace(current.groupBy("hour").agg(
+            F.count(F.lit(1)).alias("series_alerting"), F.max("z").alias("max_z")
+        ).withColumn("day", cal.day("hour")))
 
     _run(arrivals_stream(spark, folder, files_per_batch), handle, t.checkpoint("spikes"))
     stats.unpersist()
-    if not path_exists(spark, t.spike_hours):
-        return spark.createDataFrame([], "hour timestamp_ntz, series_alerting bigint, share_pct double, max_z double")
-    stored_hours = "hour timestamp_ntz, series_alerting bigint, _max_z double"
-    return spark.read.schema(stored_hours).parquet(t.spike_hours).select(
+    return spike_hours.read().select(
         "hour",
         "series_alerting",
         pct_of(as_decimal("series_alerting"), as_decimal(total_series)).alias("share_pct"),
-        round_double("_max_z", 2).alias("max_z"),
+        round_double("max_z", 2).alias("max_z"),
     )
