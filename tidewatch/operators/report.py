@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.numeric import as_decimal, mean, pct_of, round_double, round_ratio
 from tidewatch.functions.zscore import variance_numerator
 from tidewatch.operators.anomaly import _anomalies, systemic_spike_series_count
+from tidewatch.operators.ranking import by_total, tier
 
 
 def headline_kpis(readings: DataFrame) -> DataFrame:
@@ -41,8 +42,7 @@ def series_scorecard(readings: DataFrame) -> DataFrame:
     """One profile row per series: totals, rank, tier, volatility, active span and rate, anomalies.
 
     Everything per series comes from a single grouped aggregate; the anomaly
-    counts are a second aggregate joined on the series key, and the rank and
-    tier windows run over one row per series.
+    counts are a second aggregate joined on the series key.
     """
     positive = F.col("y") > 0
     per_series = readings.groupBy("unique_id").agg(
@@ -56,15 +56,13 @@ def series_scorecard(readings: DataFrame) -> DataFrame:
     anomaly_counts = _anomalies(readings, 5).groupBy("unique_id").agg(
         F.count(F.lit(1)).alias("_anomalies")
     )
-    by_total = Window.orderBy(F.desc("s"))
-    by_total_then_id = Window.orderBy(F.desc("s"), F.asc("unique_id"))
     return (
-        per_series.join(anomaly_counts, "unique_id", "left")
+        by_total(per_series.join(anomaly_counts, "unique_id", "left"), "s")
         .select(
             "unique_id",
             F.col("s").alias("total_activity"),
-            F.rank().over(by_total).cast("long").alias("activity_rank"),
-            F.ntile(4).over(by_total_then_id).cast("long").alias("performance_quartile"),
+            F.col("_rank").alias("activity_rank"),
+            tier(4).alias("performance_quartile"),
             F.col("n").alias("n_hours"),
             mean("s", "n").alias("avg_hourly"),
             F.when(F.col("s") == 0, F.lit(None).cast("double"))
