@@ -156,6 +156,18 @@ def test_shards_are_balanced_and_gapless(documents):
     assert placed == {r.doc_id: r.shard for r in rows}
 
 
+def test_copies_share_a_shard_unless_they_are_too_many(spark):
+    texts = ["long " * 300] + [f"text {i // 6} " * 20 for i in range(600)] + ["many copies"] * 4000
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.shard_index(documents, 9).collect()
+    sizes, places = {}, {}
+    for row in rows:
+        sizes[row.shard] = sizes.get(row.shard, 0) + row.size
+        places.setdefault(row.text_crc32, set()).add(row.shard)
+    assert len(sizes) == 9 and max(sizes.values()) - min(sizes.values()) <= 2 * max(r.size for r in rows)
+    assert [text for text in set(texts) if len(places[zlib.crc32(text.encode())]) > 1] == ["many copies"]
+
+
 def test_mixing_meets_given_targets(spark):
     rows = [(i, "word " * 20, "en" if i % 4 else "fr", f"s{i % 3}", None) for i in range(6000)]
     rated = mixing.with_sampling_rates(spark.createDataFrame(rows, DOCUMENTS), {"lang": {"en": 0.5, "fr": 0.5}}, evenness=0.0)

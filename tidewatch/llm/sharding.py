@@ -33,14 +33,18 @@ def place_in_shards(items: DataFrame, shards: int, order_by: list[str]) -> DataF
 
     ``items`` has a positive ``size`` column; ``order_by`` names the columns that order
     it.  An item goes to the shard that holds the middle of its bytes, so shards are
-    contiguous in that order and differ from the target by less than one item.  Rows with
-    equal keys may fall on both sides of a cut.  Null keys come first, an empty table gives
-    an empty result, and columns named ``shard`` or ``slot`` are replaced.
+    contiguous in that order and differ from the target by less than the largest item.  Items
+    with the same value in the first of these columns count as one if they are together no
+    larger than that, so a cut divides none but large groups.  Null keys come first, an empty table
+    gives an empty result, and columns named ``shard`` or ``slot`` are replaced.
     """
+    group = order_by[0]
     ranged = stored(
         items.drop("shard", "slot").repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id())
     )
-    totals = ranged.groupBy("_part").agg(F.sum("size").alias("_bytes"), F.count("*").alias("_rows"))
+    totals = ranged.groupBy("_part").agg(
+        F.sum("size").alias("_bytes"), F.count("*").alias("_rows"), F.max("size").alias("_size")
+    )
     # One row per partition, so this window stays small whatever the table's size.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -49,17 +53,28 @@ def place_in_shards(items: DataFrame, shards: int, order_by: list[str]) -> DataF
         F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_bytes_before"),
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
         F.sum("_bytes").over(everything).cast("decimal(38,0)").alias("_total"),
+        F.max("_size").over(everything).alias("_largest"),
     )
+    shard_of_middle = F.expr(f"int((_middle * {shards}BD) div (_total * 2BD))")
     inside = Window.partitionBy("_part").orderBy(*order_by)
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
+    placed = stored(
         ranged.withColumn("_end", F.sum("size").over(running))
         .withColumn("_row", F.row_number().over(inside))
         .join(F.broadcast(offsets), "_part")
         .withColumn("_middle", (F.col("_bytes_before") + F.col("_end")) * 2 - F.col("size"))
-        .withColumn("shard", F.expr(f"int((_middle * {shards}BD) div (_total * 2BD))"))
+        .withColumn("shard", shard_of_middle)
         .withColumn("_place", F.col("_rows_before") + F.col("_row") - 1)
     )
+    # Groups on both sides of a cut are the last of one shard and the first of the next: fewer than there are shards.
+    ends = placed.groupBy("shard").agg(F.min(F.struct(group)).alias("first"), F.max(F.struct(group)).alias("last"))
+    divided = ends.select("shard", F.explode(F.array_distinct(F.array("first", "last"))).alias("_group")).groupBy(
+        "_group").count().where("count > 1")
+    whole = placed.join(F.broadcast(divided), F.struct(group) == F.col("_group")).groupBy("_group", "_total", "_largest").agg(
+        F.sum("size").alias("_bytes"), (F.min(F.col("_middle") - F.col("size")) + F.sum("size")).alias("_middle")
+    ).where("_bytes <= _largest").select("_group", shard_of_middle.alias("_shard"))
+    placed = placed.join(F.broadcast(whole), F.struct(group) == F.col("_group"), "left").withColumn(
+        "shard", F.coalesce("_shard", "shard"))
     starts = placed.groupBy("shard").agg(F.min("_place").alias("_first"))
     return placed.join(F.broadcast(starts), "shard").select(
         *[c for c in items.columns if c.lower() not in ("shard", "slot")],
@@ -72,8 +87,8 @@ def shard_index(documents: DataFrame, shards: int = 24) -> DataFrame:
     """Shard and slot of every document: doc_id, size, text_crc32, shard, slot.
 
     Documents are ordered by their text's checksum, then doc_id, so that copies of
-    a text are neighbours and sources are spread over all shards.  Only these few
-    numbers are shuffled, never texts.
+    a text share a shard, unless they are too many for near-equal sizes, and sources are spread
+    over all shards.  Only these few numbers are shuffled, never texts.
     """
     sizes = documents.select(
         "doc_id", text_size(F.col("text")).alias("size"), text_checksum(F.col("text")).alias("text_crc32")
