@@ -174,7 +174,7 @@ class PieceModel:
                 own = np.maximum(offsets[row:end] - begin, 0)
                 starts, lengths = _word_parts(part, own)
                 if len(starts):
-                    _, codes = find_words(part, np.unique(np.concatenate([own, starts])))
+                    _, codes = find_words(part, starts)
                     _, at, same = np.unique(codes, return_index=True, return_inverse=True)
                     scores = self.log_likelihoods(part, starts[at], lengths[at])
                     texts_of = row + np.searchsorted(own, starts, "right") - 1
