@@ -189,6 +189,15 @@ def test_licences_and_benchmark_items(spark, documents):
     assert {r.doc_id: r.license for r in license_scan.find_notices(table).collect()} == {1: None, 2: None, 3: None, 4: None, 5: "MIT"}
 
 
+def test_a_long_quote_from_a_benchmark_item_is_found(spark):
+    item = _prose(4, 90)
+    plain = " ".join("".join(chr(97 + int(d)) for d in w[1:]) + "x" for w in item).split()
+    texts = [plain[30:55], plain[30:40] + ["other"] + plain[41:55], plain[:12] + plain[60:72]]
+    table = spark.createDataFrame([(i, " ".join(["before", *t, "after"])) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_items(table, spark.createDataFrame([(7, " ".join(plain))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(0, 7)]
+
+
 def test_languages_are_told_apart(spark):
     said = {"en": "the house and the garden were there with all of them", "fr": "la maison et le jardin sont avec tous les autres"}
     rows = [(i, " ".join(said[lang].split()[k:] + said[lang].split()[:k]), lang, None, None) for i, (lang, k) in

@@ -8,7 +8,7 @@ which tells a question with new values from text that only looks like one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import PUNCTUATION, let
@@ -17,8 +17,8 @@ from tidewatch.llm.stored import stored
 #: Words in a window, and the plain words (not slots) that it needs at least.
 WINDOW, LEAST_PLAIN = 5, 3
 
-#: Share of an item's windows that a document must hold.
-LEAST_SHARE = 0.8
+#: Share of an item's windows that a document must hold, or else the words of one unbroken quote from it.
+LEAST_SHARE, LEAST_QUOTE = 0.8, 20
 
 #: Number of benchmark windows up to which they are sent to every executor (16 bytes and an item id each).
 BROADCAST_WINDOWS = 1_000_000
@@ -76,32 +76,49 @@ def template_windows(texts: DataFrame, key: str, least_plain: int = 0) -> DataFr
     return texts.where("text IS NOT NULL").select(key, F.inline(every)).where("code IS NOT NULL")
 
 
+def quoted_words(matches: Column) -> Column:
+    """Words of the longest quote in matched windows (item_position, previous), none of the item's windows being left out."""
+
+    def extend(quote: Column, match: Column) -> Column:
+        step = F.least(match["item_position"] - quote["last"], F.lit(WINDOW))
+        words = F.when(match["previous"] == quote["last"], quote["words"] + step).otherwise(WINDOW)
+        return F.struct(match["item_position"].alias("last"), words.alias("words"), F.greatest(quote["most"], words).alias("most"))
+
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("words"), F.lit(0).alias("most"))
+    return F.aggregate(F.array_sort(matches), start, extend, lambda quote: quote["most"])
+
+
 def find_items(documents: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE) -> DataFrame:
     """Benchmark items that documents hold: doc_id, item_id, share of the item's windows found.
 
+    A document holds an item if it has the share ``least`` of its windows, or quotes LEAST_QUOTE words of it in one piece.
     An item of fewer than five words, or without a window of enough plain words, is too short to be
     told from ordinary text and never found.  Equal items are all reported.  Rows with the same
     doc_id count as one document.
     """
     items = stored(template_windows(benchmark.where("item_id IS NOT NULL").select("item_id", "text"), "item_id", LEAST_PLAIN))
     sizes = items.groupBy("item_id").agg(F.countDistinct("position").alias("windows"))
-    sought = items.select("item_id", "code", F.col("position").alias("item_position"), F.col("filler").alias("item_filler"))
+    sought = items.select(
+        "item_id", "code", F.col("position").alias("item_position"), F.col("filler").alias("item_filler"),
+        F.lag("position").over(Window.partitionBy("item_id").orderBy("position")).alias("previous"),
+    )
     if sought.count() <= BROADCAST_WINDOWS:
         sought = F.broadcast(sought)
     hits = template_windows(documents.select("doc_id", "text"), "doc_id").join(sought, "code")
     # Matches at the same distance between document and item continue each other.
     fillers = F.struct("item_filler", "filler")
     runs = hits.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).agg(
-        F.collect_set("item_position").alias("positions"),
+        F.collect_set(F.struct("item_position", "previous")).alias("matches"),
         F.collect_set(F.when(F.col("item_filler").isNotNull(), fillers)).alias("fillers"),
     )
     consistent = F.size(F.array_distinct(F.transform("fillers", lambda f: f["item_filler"]))) == F.size("fillers")
     found = runs.where(consistent).groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("found")
+        F.size(F.array_distinct(F.flatten(F.collect_list("matches.item_position")))).alias("found"),
+        F.max(quoted_words(F.col("matches"))).alias("quoted"),
     )
     return found.join(sizes, "item_id").select(
-        "doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share")
-    ).where(F.col("share") >= least)
+        "doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share"), "quoted"
+    ).where((F.col("share") >= least) | (F.col("quoted") >= LEAST_QUOTE)).drop("quoted")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
