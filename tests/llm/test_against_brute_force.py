@@ -198,6 +198,14 @@ def test_a_long_quote_from_a_benchmark_item_is_found(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(0, 7)]
 
 
+def test_one_conflicting_slot_does_not_hide_a_benchmark_item(spark):
+    item = "The boat left early and nobody on board knew why. The crew was still asleep"
+    copies = [item.replace("The crew", "A crew"), item.replace("The boat", "A boat")]
+    table = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = decontamination.find_items(table, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {0, 1}
+
+
 def test_languages_are_told_apart(spark):
     said = {"en": "the house and the garden were there with all of them", "fr": "la maison et le jardin sont avec tous les autres"}
     rows = [(i, " ".join(said[lang].split()[k:] + said[lang].split()[:k]), lang, None, None) for i, (lang, k) in

@@ -2,8 +2,9 @@
 
 Texts are turned into templates: numbers, capitalised words and units become typed slots.
 Windows of five template words are hash-joined with those of the benchmark items.
-Matches that continue each other must fill equal slots of the item with equal words,
-which tells a question with new values from text that only looks like one.
+Matches that continue each other should fill equal slots of the item with equal words,
+which tells a question with new values from text that only looks like one: windows
+around a slot that is filled with another word than usual are left out.
 """
 
 from __future__ import annotations
@@ -76,6 +77,37 @@ def template_windows(texts: DataFrame, key: str, least_plain: int = 0) -> DataFr
     return texts.where("text IS NOT NULL").select(key, F.inline(every)).where("code IS NOT NULL")
 
 
+def without_conflicts(matches: Column) -> Column:
+    """Matched windows (item_position, item_filler, filler, ...) without those that hold a conflicting slot.
+
+    A slot conflicts if the document fills it with another word than it mostly puts for the same
+    word of the item; of equally frequent words the one put last counts as usual.
+    """
+    def pair(match: Column) -> Column:
+        return F.struct(match["item_filler"], match["filler"])
+
+    def conflicts(slots: Column) -> Column:
+        def tally(own: Column) -> Column:
+            places = F.transform(F.filter(slots, lambda s: pair(s) == own), lambda s: s["item_position"])
+            return F.struct(F.size(places).alias("n"), F.array_max(places).alias("last"), own.alias("own"))
+
+        def unusual(tallies: Column) -> Column:
+            beaten = F.filter(tallies, lambda t: F.exists(tallies, lambda other: (
+                (other["own"]["item_filler"] == t["own"]["item_filler"])
+                & (F.struct(other["n"], other["last"]) > F.struct(t["n"], t["last"]))
+            )))
+            return let(F.transform(beaten, lambda t: t["own"]), lambda lost: F.transform(
+                F.filter(slots, lambda s: F.array_contains(lost, pair(s))), lambda s: s["item_position"]
+            ))
+
+        return let(F.transform(F.array_distinct(F.transform(slots, pair)), tally), unusual)
+
+    slots = F.filter(matches, lambda m: m["item_filler"].isNotNull())
+    return let(let(slots, conflicts), lambda places: F.filter(
+        matches, lambda m: ~F.exists(places, lambda p: (p - m["item_position"]).between(0, WINDOW - 1))
+    ))
+
+
 def quoted_words(matches: Column) -> Column:
     """Words of the longest quote in matched windows (item_position, previous), none of the item's windows being left out."""
 
@@ -106,13 +138,10 @@ def find_items(documents: DataFrame, benchmark: DataFrame, least: float = LEAST_
         sought = F.broadcast(sought)
     hits = template_windows(documents.select("doc_id", "text"), "doc_id").join(sought, "code")
     # Matches at the same distance between document and item continue each other.
-    fillers = F.struct("item_filler", "filler")
     runs = hits.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).agg(
-        F.collect_set(F.struct("item_position", "previous")).alias("matches"),
-        F.collect_set(F.when(F.col("item_filler").isNotNull(), fillers)).alias("fillers"),
-    )
-    consistent = F.size(F.array_distinct(F.transform("fillers", lambda f: f["item_filler"]))) == F.size("fillers")
-    found = runs.where(consistent).groupBy("doc_id", "item_id").agg(
+        F.collect_set(F.struct("item_position", "previous", "item_filler", "filler")).alias("matches")
+    ).select("doc_id", "item_id", without_conflicts(F.col("matches")).alias("matches"))
+    found = runs.groupBy("doc_id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("matches.item_position")))).alias("found"),
         F.max(quoted_words(F.col("matches"))).alias("quoted"),
     )
