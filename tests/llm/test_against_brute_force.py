@@ -206,6 +206,20 @@ def test_one_conflicting_slot_does_not_hide_a_benchmark_item(spark):
     assert {r.doc_id for r in found.collect()} == {0, 1}
 
 
+def test_licences_are_found_within_a_line(spark):
+    gpl = "This work is licensed under the GNU General Public License, version 3."
+    texts = {"Copyright 2020 Foo. Licensed under the MIT License.": {"MIT"}, "Licensed under the MIT License. See LICENSE for details.": {"MIT"},
+             "Some prose and then\nLicensed under the MIT\nLicense. More prose": {"MIT"}, gpl: {"GPL-3.0"}, "a\n\nReleased under\nthe MIT\n \nb": {"MIT"},
+             gpl.replace("License,", "License,\n").replace("3", "2"): {"GPL-2.0"}, "so released under the MIT\nbanner": {None},
+             "The MIT course is under the old roof": {None}, "": {None}, "word": {None}}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.doc_id, r.license) for r in license_scan.find_notices(table).collect()]
+    assert sorted(got, key=str) == sorted(((i, l) for i, want in enumerate(texts.values()) for l in want), key=str)
+    short = spark.createDataFrame([("Unlicense", "Unlicense")], "license string, text string")
+    table = spark.createDataFrame([(1, "a\nUnlicense\nb"), (2, "Unlicense"), (3, "licence")], "doc_id long, text string")
+    assert {r.doc_id: r.license for r in license_scan.find_notices(table, short).collect()} == {1: "Unlicense", 2: "Unlicense", 3: None}
+
+
 def test_languages_are_told_apart(spark):
     said = {"en": "the house and the garden were there with all of them", "fr": "la maison et le jardin sont avec tous les autres"}
     rows = [(i, " ".join(said[lang].split()[k:] + said[lang].split()[:k]), lang, None, None) for i, (lang, k) in

@@ -1,7 +1,7 @@
 """Licence notices in documents, found by the Dice coefficient of word bigrams with known notices.
 
-Lines and paragraphs of a text are normalised and compared with the notices whose size
-allows the wanted coefficient: sets of a and b bigrams reach at most 2 min(a, b) / (a + b).
+A notice is found wherever it stands in a text.  Only texts with one of a notice's telling
+bigrams are compared with it: so many that a passage without any can't reach the coefficient.
 """
 
 from __future__ import annotations
@@ -49,44 +49,119 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), rf"[\s{PUNCTUATION}]+", " "))
 
 
-def bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words of a normalised text, as hashes; a single word counts as one."""
+def bigrams(text: Column, words_too: bool = False) -> Column:
+    """Pairs of neighbouring words of a text as hashes, in order, then perhaps its words; a single word counts as a pair."""
 
     def pairs(words: Column) -> Column:
-        last = F.greatest(F.size(words) - 1, F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.get(words, i - 1), F.get(words, i)))
+        last = F.size(words) - 1
+        both = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.xxhash64(F.get(words, i - 1), F.get(words, i)))
+        return F.concat(both, F.transform(words, lambda word: F.xxhash64(word))) if words_too else both
 
-    return F.array_distinct(let(F.split(normalised(text), " "), pairs))
+    return let(F.split(normalised(text), " "), pairs)
+
+
+def lines(text: Column) -> Column:
+    """Positions of the first and last bigram of each line and paragraph with two words or more."""
+    line, paragraph = "\uFDD0", "\uFDD1"  # never characters of a text
+    marked = F.regexp_replace(F.regexp_replace(text, r"\n\s*\n", f" {paragraph} "), r"\n", f" {line} ")
+    ended = F.regexp_replace(F.regexp_replace(normalised(marked), f" (?=[{line}{paragraph}])", ""), f"^[{line}{paragraph} ]+", "")
+
+    def spans(words: Column, marks: str) -> Column:
+        last = F.size(words) - 1
+        ends = F.filter(F.transform(words, lambda word, i: F.when(word.rlike(f"[{marks}]") | (i == last), i)), lambda i: i.isNotNull())
+        return let(ends, lambda ends: F.transform(ends, lambda end, k: F.struct(
+            (F.coalesce(F.get(ends, k - 1), F.lit(-1)) + 1).alias("start"), (end - 1).alias("end")
+        )))
+
+    every = let(F.split(ended, " "), lambda words: F.array_union(spans(words, line + paragraph), spans(words, paragraph)))
+    return F.filter(every, lambda span: span["start"] <= span["end"])
+
+
+def _places(found: Column, spans: Column, notice: Column, least: float) -> Column:
+    """Passages of ``found`` that reach ``least`` with the notice: dice, license, start, end.
+
+    Passages are as long as the notice or longer; shorter ones are whole lines or paragraphs (``spans``).
+    The best passages start and end with a bigram of the notice and have none just outside, so only these are compared.
+    """
+    own = notice["notice"]
+    size = F.size(own)
+    fewest, most = F.ceil(size * (least / (2 - least))), F.floor(size * (2 * (2 - least) / least)).cast("int")
+
+    def edges(inside: Column, step: int) -> Column:
+        return F.filter(F.transform(inside, lambda here, i: F.when(
+            here & ~F.coalesce(F.get(inside, i + step), F.lit(False)), i
+        )), lambda i: i.isNotNull())
+
+    def passage(start: Column, end: Column, length: Column) -> Column:
+        first = F.greatest(F.least(start, F.size(found) - length), F.lit(0))
+        return let(F.array_distinct(F.slice(found, first + 1, F.greatest(end - first + 1, length))), lambda part: F.struct(
+            (2.0 * F.size(F.array_intersect(part, own)) / (F.size(part) + size)).alias("dice"),
+            notice["license"].alias("license"), start.alias("start"), end.alias("end"),
+        ))
+
+    def passages(starts: Column, ends: Column) -> Column:
+        # Ends are two bigrams apart or more, so no further ones are near enough.
+        return F.flatten(F.transform(starts, lambda start, k: F.transform(
+            F.filter(F.slice(ends, k + 1, F.floor(most / 2).cast("int") + 1), lambda end: (
+                (end - start + 1 >= fewest) & ((end - start < most) | (end == F.get(ends, k)))
+            )), lambda end: passage(start, end, size)
+        )))
+
+    inside = F.transform(found, lambda code: F.array_contains(own, code))
+    every = let(inside, lambda inside: let(edges(inside, -1), lambda starts: let(edges(inside, 1), lambda ends: passages(starts, ends))))
+    short = F.filter(spans, lambda span: (span["end"] - span["start"] + 1).between(fewest, size - 1))
+    whole = F.transform(short, lambda span: passage(span["start"], span["end"], span["end"] - span["start"] + 1))
+    return F.filter(F.concat(every, whole), lambda place: place["dice"] >= least)
+
+
+def _best_at_their_place(places: Column) -> Column:
+    """The places whose middle is in no better one of another licence; of equally good ones the last in alphabetical order is better."""
+
+    def beaten(place: Column) -> Column:
+        middle = (place["start"] + place["end"]) / 2
+        return F.exists(places, lambda other: (
+            (other["license"] != place["license"]) & middle.between(other["start"], other["end"])
+            & (F.struct(other["dice"], other["license"]) > F.struct(place["dice"], place["license"]))
+        ))
+
+    return F.filter(places, lambda place: ~beaten(place))
 
 
 def find_notices(documents: DataFrame, notices: DataFrame | None = None, least: float = LEAST_DICE) -> DataFrame:
-    """Every document with the licence notice most like one of its lines or paragraphs: doc_id, license, dice.
+    """Every document with the licence whose notice it holds most fully, also within a line: doc_id, license, dice.
 
-    ``notices`` has license and text; by default NOTICES.  ``license`` and ``dice`` are null if
-    nothing in the text reaches ``least``; a passage of more than twice the longest notice's characters is
-    not taken for a notice.  Equal coefficients go to the licence that is last in
+    ``notices`` has license and text; by default NOTICES.  ``license`` and ``dice`` are null if no
+    passage reaches ``least``.  Where notices of several licences resemble the same passage,
+    the most similar one counts, and of equally similar ones the last in
     alphabetical order.  Null and empty texts have no licence; rows with the same doc_id share
     their result.
     """
     spark = documents.sparkSession
     notices = notices or spark.createDataFrame(NOTICES, "license string, text string")
-    known = notices.where("license IS NOT NULL AND text IS NOT NULL").select(
-        "license", bigrams(F.col("text")).alias("notice")
+    usable = notices.where("license IS NOT NULL AND text IS NOT NULL")
+    single = usable.where(~normalised(F.col("text")).contains(" ")).limit(1).count() > 0
+    # A passage can lack this share of a notice's bigrams at most, so it has one of any that are more.
+    # Long words are rarer than short ones.
+    pairs = let(F.split(normalised(F.col("text")), " "), lambda words: F.transform(
+        bigrams(F.col("text")), lambda code, i: F.struct(
+            (-F.char_length(F.get(words, i)) - F.coalesce(F.char_length(F.get(words, i + 1)), F.lit(0))).alias("length"), code.alias("code")
+        )
+    ))
+    known = usable.select("license", F.array_distinct(bigrams(F.col("text"))).alias("notice"), F.array_sort(pairs).alias("pairs")).select(
+        "license", "notice", F.slice(
+            F.array_distinct("pairs.code"), 1, F.floor(F.size("notice") * (2 - 2 * least) / (2 - least) + 1e-9).cast("int") + 1
+        ).alias("telling"),
+    )
+    listed = known.agg(
+        F.collect_list(F.struct("license", "notice", "telling")).alias("known"), F.flatten(F.collect_set("telling")).alias("telling")
     )
-    # The bigram counts from which a notice can be reached; each notice is listed under all of them.
-    size = F.size("notice")
-    listed = known.withColumn("n", F.explode(F.sequence(
-        F.ceil(size * (least / (2 - least))).cast("int"), F.floor(size * ((2 - least) / least)).cast("int")
+    # The list of notices is one row, whose size does not depend on the documents.
+    coded = documents.where("text IS NOT NULL").select("doc_id", "text", bigrams(F.col("text"), words_too=single).alias("found"))
+    likely = coded.join(F.broadcast(listed), F.arrays_overlap("found", "telling"))
+    places = let(lines(F.col("text")), lambda spans: F.flatten(F.transform(
+        F.filter("known", lambda n: F.arrays_overlap("found", n["telling"])), lambda n: _places(F.col("found"), spans, n, least)
     )))
-    fewest = listed.agg(F.min("n")).first()[0] or 0
-    longest = notices.agg(F.max(F.char_length("text"))).first()[0] or 0
-    passages = F.array_union(F.split("text", r"\n"), F.split("text", r"\n\s*\n"))
-    found = documents.where("text IS NOT NULL").select("doc_id", F.explode(passages).alias("passage")).where(
-        F.char_length("passage").between(2 * fewest, 2 * longest)
-    ).select("doc_id", bigrams(F.col("passage")).alias("found"))
-    common = F.size(F.array_intersect("found", "notice"))
-    scored = found.withColumn("n", F.size("found")).join(
-        F.broadcast(listed), "n"  # a list of licence notices, whose length does not depend on the documents
-    ).withColumn("dice", 2.0 * common / (F.size("found") + F.size("notice")))
-    best = scored.where(F.col("dice") >= least).groupBy("doc_id").agg(F.max(F.struct("dice", "license")).alias("best"))
-    return documents.select("doc_id").join(best, "doc_id", "left").select("doc_id", "best.license", "best.dice")
+    best = likely.select("doc_id", F.explode(let(places, _best_at_their_place)).alias("place")).groupBy("doc_id").agg(
+        F.max(F.struct("place.dice", "place.license")).alias("best")
+    ).select("doc_id", "best.*")
+    return documents.select("doc_id").join(best, "doc_id", "left").select("doc_id", "license", "dice")
