@@ -206,10 +206,10 @@ def test_one_conflicting_slot_does_not_hide_a_benchmark_item(spark):
     assert {r.doc_id for r in found.collect()} == {0, 1}
 
 
-def test_licences_are_found_within_a_line(spark):
+def test_every_licence_is_found_also_within_a_line(spark):
     gpl = "This work is licensed under the GNU General Public License, version 3."
     texts = {"Copyright 2020 Foo. Licensed under the MIT License.": {"MIT"}, "Licensed under the MIT License. See LICENSE for details.": {"MIT"},
-             "Some prose and then\nLicensed under the MIT\nLicense. More prose": {"MIT"}, gpl: {"GPL-3.0"}, "a\n\nReleased under\nthe MIT\n \nb": {"MIT"},
+             f"Some prose and then\nLicensed under the MIT\nLicense. {gpl} More prose": {"MIT", "GPL-3.0"}, gpl: {"GPL-3.0"}, "a\n\nReleased under\nthe MIT\n \nb": {"MIT"},
              gpl.replace("License,", "License,\n").replace("3", "2"): {"GPL-2.0"}, "so released under the MIT\nbanner": {None},
              "The MIT course is under the old roof": {None}, "": {None}, "word": {None}}
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -27,7 +27,7 @@ def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence notice found in each document."""
+    """The licences whose notices are found in each document, a row for each."""
     return license_scan.find_notices(_table(spark, data_dir, "documents"))
 
 

@@ -128,10 +128,11 @@ def _best_at_their_place(places: Column) -> Column:
 
 
 def find_notices(documents: DataFrame, notices: DataFrame | None = None, least: float = LEAST_DICE) -> DataFrame:
-    """Every document with the licence whose notice it holds most fully, also within a line: doc_id, license, dice.
+    """Every document with the licences whose notices it holds, also within a line: doc_id, license, dice.
 
-    ``notices`` has license and text; by default NOTICES.  ``license`` and ``dice`` are null if no
-    passage reaches ``least``.  Where notices of several licences resemble the same passage,
+    ``notices`` has license and text; by default NOTICES.  A document has a row for each licence of
+    which a passage reaches ``least``, with the highest coefficient, and a row with null
+    ``license`` and ``dice`` if there is none.  Where notices of several licences resemble the same passage,
     the most similar one counts, and of equally similar ones the last in
     alphabetical order.  Null and empty texts have no licence; rows with the same doc_id share
     their result.
@@ -161,7 +162,7 @@ def find_notices(documents: DataFrame, notices: DataFrame | None = None, least:
     places = let(lines(F.col("text")), lambda spans: F.flatten(F.transform(
         F.filter("known", lambda n: F.arrays_overlap("found", n["telling"])), lambda n: _places(F.col("found"), spans, n, least)
     )))
-    best = likely.select("doc_id", F.explode(let(places, _best_at_their_place)).alias("place")).groupBy("doc_id").agg(
-        F.max(F.struct("place.dice", "place.license")).alias("best")
-    ).select("doc_id", "best.*")
+    best = likely.select("doc_id", F.explode(let(places, _best_at_their_place)).alias("place")).groupBy(
+        "doc_id", "place.license"
+    ).agg(F.max("place.dice").alias("dice"))
     return documents.select("doc_id").join(best, "doc_id", "left").select("doc_id", "license", "dice")
