@@ -230,6 +230,14 @@ def test_languages_are_told_apart(spark):
     assert all(got[i].held_out == (zlib.crc32(str(i).encode()) % 3 == 1) for i in got)
 
 
+def test_copies_do_not_shrink_the_sample_of_a_language(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCUMENTS", 2)
+    rows, pieces = [("ab ab abc", "en"), ("cb cab", "fr")], ["a", "b", "c", "ab"]
+    once = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"), pieces)
+    often = language_id.learn_languages(spark.createDataFrame(rows * 3000, "text string, lang string"), pieces)
+    assert (once.chances == often.chances).all() and len(set(often.chances[0])) > 2
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -215,11 +215,12 @@ def learn_languages(labelled: DataFrame, vocabulary: list[str] | None = None) ->
     """A model of every language in ``labelled`` (text, lang), from a sample of bounded size.
 
     Rows without text or language are left out.  For each language about SAMPLE_DOCUMENTS
-    documents are taken by a hash of their text, all of them if there are fewer, and
+    different texts are taken by their hash, all of them if there are fewer, each once, and
     the SAMPLE_WORDS most frequent of their words are brought to the driver.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    different = known.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     model = PieceModel(vocabulary or read_vocabulary(), languages)
     if not languages:
@@ -235,7 +236,7 @@ def learn_languages(labelled: DataFrame, vocabulary: list[str] | None = None) ->
                 counts = Counter(w for w in text.encode().lower().split() if len(w) <= PART_BYTES)
                 yield pd.DataFrame({"lang": lang, "word": list(counts), "n": list(counts.values())})
 
-    counted = known.where(draw < share).mapInPandas(count_words, "lang string, word binary, n long")
+    counted = known.where(draw < share).distinct().mapInPandas(count_words, "lang string, word binary, n long")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     frequent = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).withColumn("_rank", F.row_number().over(order))
     words: dict[str, Counter] = {lang: Counter() for lang in languages}
