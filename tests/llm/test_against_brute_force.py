@@ -238,6 +238,15 @@ def test_copies_do_not_shrink_the_sample_of_a_language(spark, monkeypatch):
     assert (once.chances == often.chances).all() and len(set(often.chances[0])) > 2
 
 
+def test_languages_without_spaces_are_told_apart(spark):
+    import pyarrow as pa
+
+    said = {"ja": "私たちは毎日学校へ行きます。", "th": "เราไปโรงเรียนทุกวัน", "zh": "我们每天都去学校上课学习。"}
+    table = spark.createDataFrame([(text * 5, lang) for lang, text in said.items()], "text string, lang string")
+    model = language_id.learn_languages(table, sorted(set("".join(said.values()))))
+    assert list(model.predict(pa.array([text * 3 for text in said.values()], pa.large_string()))["lang_pred"]) == list(said)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -216,7 +216,7 @@ def learn_languages(labelled: DataFrame, vocabulary: list[str] | None = None) ->
 
     Rows without text or language are left out.  For each language about SAMPLE_DOCUMENTS
     different texts are taken by their hash, all of them if there are fewer, each once, and
-    the SAMPLE_WORDS most frequent of their words are brought to the driver.
+    the SAMPLE_WORDS most frequent of their words are brought to the driver, long words in parts as in prediction.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     different = known.select("lang", F.xxhash64("text")).distinct()
@@ -233,7 +233,8 @@ def learn_languages(labelled: DataFrame, vocabulary: list[str] | None = None) ->
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                counts = Counter(w for w in text.encode().lower().split() if len(w) <= PART_BYTES)
+                words = text.encode().lower().split()
+                counts = Counter(w[at:at + PART_BYTES] for w in words for at in range(0, len(w), PART_BYTES))
                 yield pd.DataFrame({"lang": lang, "word": list(counts), "n": list(counts.values())})
 
     counted = known.where(draw < share).distinct().mapInPandas(count_words, "lang string, word binary, n long")
