@@ -62,6 +62,15 @@ def test_similar_documents(documents):
     assert got == {i: (len(s), groups[i]) for i, s in sets.items()}
 
 
+def test_similar_documents_in_many_blocks_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(jaccard_join.F, "broadcast", lambda table: pytest.fail("the table grows with the documents"))
+    base = _prose(1, 120)
+    rows = [(i, " ".join(base[:4 * i] + ["other"] + base[4 * i + 1:])) for i in range(20)]
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 @pytest.mark.parametrize("group_bytes", [repeats.GROUP_BYTES, 20_000])
 def test_repeated_windows_are_removed(documents, monkeypatch, group_bytes):
     monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)

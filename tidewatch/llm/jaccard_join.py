@@ -42,9 +42,6 @@ RARE = 24
 #: Documents up to which a region is compared pair by pair, and pivots that divide a larger one.
 SMALL_REGION, PIVOTS = 256, 8
 
-#: Number of documents with possible links up to which their ids are sent to every executor.
-BROADCAST_DOCUMENTS = 500_000
-
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -205,12 +202,11 @@ def similar_documents(documents: DataFrame, percent: int = 85, width: int = 4) -
         F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
     ).cast("int").alias("blocks"))
     own_block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    placed = sized.join(blocks, "place").select("doc_id", "place", "blocks", own_block.alias("block"))
     # A document meets every block of its neighbourhood in the task of the two blocks.
-    tasks = sized.join(blocks, "place").withColumn("block", own_block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    ).select("doc_id", "place", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    if sized.count() <= BROADCAST_DOCUMENTS:
-        tasks = F.broadcast(tasks)
+    tasks = texts.join(placed, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "doc_id", "text", "place", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
 
     def join(block: pd.DataFrame) -> pd.DataFrame:
         ids = block["doc_id"].to_numpy()
@@ -219,7 +215,7 @@ def similar_documents(documents: DataFrame, percent: int = 85, width: int = 4) -
         rows = np.union1d(left, right)
         return pd.DataFrame({"a": ids[rows], "b": _roots(ids, left, right)[rows]})
 
-    links = texts.join(tasks, "doc_id").groupBy("place", "low", "high").applyInPandas(join, "a long, b long")
+    links = tasks.groupBy("place", "low", "high").applyInPandas(join, "a long, b long")
     components = component_labels(links).withColumnRenamed("id", "doc_id")
     grouped = stored(represented.where("n_shingles > 0").join(components, "doc_id", "left").select(
         *same_set, F.coalesce("component_id", "doc_id").alias("component_id")
