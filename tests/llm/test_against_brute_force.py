@@ -184,6 +184,13 @@ def test_mixing_meets_given_targets(spark):
     assert abs(shares["en"] / sum(shares.values()) - 0.5) < 0.04
 
 
+def test_every_small_source_has_its_own_target(spark):
+    rows = [(i, "word " * (1 + i % 150), "en" if i % 7 else "fr", f"s{i % 150}", None) for i in range(3000)]
+    rated = mixing.with_sampling_rates(spark.createDataFrame(rows, DOCUMENTS), evenness=1.0)
+    sums = [r.n for r in rated.selectExpr("source", "tokens * rate AS n").groupBy("source").agg({"n": "sum"}).toDF("source", "n").collect()]
+    assert len(sums) == 150 and max(sums) < 1.001 * min(sums)
+
+
 def test_licences_and_benchmark_items(spark, documents):
     item = "Anna has 3 apples and gives 2 kg of them to her brother Tom before lunch"
     other = "Berta has 5 apples and gives 4 km of them to her brother Uwe before lunch"

@@ -8,12 +8,14 @@ combination's sampling rate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.stored import stored
 
-#: Stands for all values of a column that its targets do not list, and for null.
+#: Stands for all values of a column that its given targets do not list, and for null.
 REST = "(rest)"
 
 #: Topics by a pattern in the text, tried in this order; a text with none of them is prose.
@@ -26,8 +28,8 @@ TOPIC_PATTERNS = {
 #: The columns whose token shares are set.
 DIMENSIONS = ("source", "lang", "topic")
 
-#: Values with a smaller share of all tokens are pooled, so no column has more than 100 values.
-LEAST_SHARE = 0.01
+#: Combinations of source, language and topic up to which their rates are sent to every executor.
+BROADCAST_COMBINATIONS = 100_000
 
 
 def topic_of(text: Column) -> Column:
@@ -38,69 +40,66 @@ def topic_of(text: Column) -> Column:
     return topic
 
 
-def _shares(combinations: DataFrame, column: str, given: dict[str, float] | None, evenness: float) -> dict[str, float]:
-    """Target shares of a column's values (the rest pooled), summing to one.
+def _goals(cells: DataFrame, column: str, given: dict[str, float] | None, evenness: float) -> DataFrame | None:
+    """Target shares (``goal``) of a column's values that have tokens, summing to one; None if all targets are zero.
 
-    ``given`` shares hold for the values that have tokens; what they leave over goes to the
-    rest.  Without them, the present shares are evened out: raised to the power 1 - ``evenness``.
+    What ``given`` shares leave over goes to the rest.  Without them, each value's present
+    share is evened out: raised to the power 1 - ``evenness``.
     """
-    everything = Window.partitionBy()
-    sums = combinations.groupBy(F.coalesce(column, F.lit(REST)).alias("value")).agg(F.sum("tokens").alias("tokens"))
-    shares = sums.where("tokens > 0").withColumn("share", F.col("tokens") / F.sum("tokens").over(everything))
-    frequent = {r["value"]: r["share"] for r in shares.where(F.col("share") >= LEAST_SHARE).collect()}
-    if given is not None:
-        present = {r["value"] for r in shares.where(F.col("value").isin(*given)).collect()} if given else set()
-        wanted = {v: given[v] for v in present} | {REST: max(0.0, 1 - sum(given.values()))}
+    sums = cells.groupBy(column).agg(F.sum("tokens").alias("tokens"))
+    if given is None:
+        weight = F.pow(F.col("tokens").cast("double"), F.lit(1.0 - evenness))
     else:
-        rest = max(0.0, 1 - sum(s for v, s in frequent.items() if v != REST))
-        wanted = {v: s ** (1 - evenness) for v, s in (frequent | {REST: rest}).items() if s > 0}
-    total = sum(wanted.values()) or 1.0
-    return {v: s / total for v, s in wanted.items()}
-
+        wanted = given | {REST: max(0.0, 1 - sum(given.values()))}
+        weight = F.element_at(F.create_map(*[F.lit(x) for v, s in wanted.items() for x in (v, float(s))]), F.col(column))
+    weights = stored(sums.select(column, weight.alias("weight")))
+    total = weights.agg(F.sum("weight")).first()[0]
+    return weights.select(column, (F.col("weight") / total).alias("goal")) if total else None
 
-def _listed(column: str, targets: dict[str, float]) -> Column:
-    return F.when(F.col(column).isin(*targets), F.col(column)).otherwise(REST)
 
+def rake(cells: DataFrame, goals: dict[str, DataFrame], tolerance: float = 1e-4, max_sweeps: int = 60) -> DataFrame:
+    """``cells`` (target columns and ``tokens``, all above zero) with ``ratio``: fitted shares by tokens.
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]], tolerance: float = 1e-4,
-         max_sweeps: int = 60) -> DataFrame:
-    """``cells`` (target columns and ``tokens``) with ``share``: fitted shares that meet the targets.
-
-    ``cells`` has at most one row for each combination of listed values, so it fits one task
-    and a sweep needs no shuffle.  Stops when no marginal is further than ``tolerance``
-    from its target; targets that contradict each other (a value found only together with
-    another) end at ``max_sweeps`` with the last fit.
+    A cell's ratio is the product of one factor for each of its values.  Every step sums the cells by one
+    column and corrects its factors.  Stops when no marginal is further than the share ``tolerance`` of
+    its target from it; targets that contradict each other (a value found only together
+    with another) end at ``max_sweeps`` with the last fit.
     """
-    fitted = stored(cells.coalesce(1).withColumn("share", F.col("tokens").cast("double")))
-    goal = {}
-    for column, shares in targets.items():
-        present = {r[0] for r in fitted.where("tokens > 0").select(column).distinct().collect()}
-        total = sum(shares.get(v, 0.0) for v in present)
-        if total:
-            pairs = [F.lit(x) for v in sorted(present) for x in (v, shares.get(v, 0.0) / total)]
-            goal[column] = F.element_at(F.create_map(*pairs), F.col(column))
-    if not goal:
+    factors: dict[str, DataFrame] = {}
+
+    def scaled(columns: list[str]) -> DataFrame:
+        fitted = cells.withColumn("ratio", F.lit(1.0))
+        for column in columns:
+            fitted = fitted.join(factors[column].select(column, "factor"), column).withColumn(
+                "ratio", F.col("ratio") * F.col("factor")
+            ).drop("factor")
         return fitted
-    every = 5
-    for _ in range(0, max_sweeps, every):
-        for column in list(goal) * every:
-            total = F.sum("share").over(Window.partitionBy(column))
-            fitted = fitted.withColumn("share", F.when(total > 0, F.col("share") * goal[column] / total).otherwise(0.0))
-        fitted = stored(fitted.coalesce(1))
-        off = fitted.select(*[
-            F.abs(F.sum("share").over(Window.partitionBy(c)) - goal[c]).alias(c) for c in goal
-        ]).agg(F.greatest(*[F.max(c) for c in goal], F.lit(0.0))).first()[0]
-        if off is None or off <= tolerance:
+
+    for _ in range(max_sweeps if goals else 0):
+        off = []
+        for column, goal in goals.items():
+            sums = scaled([c for c in factors if c != column]).groupBy(column).agg(F.sum(F.col("tokens") * F.col("ratio")).alias("total"))
+            factor = F.when(F.col("total") > 0, F.col("goal") / F.col("total")).otherwise(0.0)
+            fresh = sums.join(goal, column).select(column, "goal", "total", factor.alias("factor"))
+            if column in factors:
+                fresh = fresh.join(factors[column].select(column, F.col("factor").alias("before")), column)
+            else:
+                fresh = fresh.withColumn("before", F.lit(None).cast("double"))
+            factors[column] = stored(fresh)
+            off.append(factors[column].select(
+                F.coalesce(F.abs(F.col("total") * F.col("before") - F.col("goal")) - tolerance * F.col("goal"), F.lit(1.0)).alias("off")
+            ))
+        if (reduce(DataFrame.union, off).agg(F.max("off")).first()[0] or 0.0) <= 0:
             break
-    return fitted
+    return scaled(list(factors))
 
 
 def with_sampling_rates(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None,
                         evenness: float = 0.1, seed: int = 17) -> DataFrame:
     """``documents`` with ``topic``, ``tokens``, ``rate`` and ``sampled`` (replacing columns of these names).
 
-    ``targets`` gives token shares for values of source, lang or topic; a column without
-    any keeps its present shares, evened out by ``evenness`` (0: as they are, 1: all equal).
+    ``targets`` gives token shares for values of source, lang or topic; in a column without
+    any, every value keeps its present share, evened out by ``evenness`` (0: as they are, 1: all equal).
     Tokens are runs of characters that are not white space.  The rates are as high as the
     targets allow: the scarcest combination has rate 1 and keeps all its documents.
     ``sampled`` follows from a hash of ``seed`` and doc_id, so a rerun takes the same
@@ -112,18 +111,22 @@ def with_sampling_rates(documents: DataFrame, targets: dict[str, dict[str, float
         "topic": topic_of(text),
         "tokens": F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long"),
     })
-    combinations = stored(counted.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    shares = {c: _shares(combinations, c, (targets or {}).get(c), evenness) for c in DIMENSIONS}
-    listed = {f"_{c}": _listed(c, shares[c]) for c in DIMENSIONS}
-    cells = combinations.withColumns(listed).groupBy(*listed).agg(F.sum("tokens").alias("tokens"))
-    fitted = rake(cells, {f"_{c}": shares[c] for c in DIMENSIONS})
-    ratios = fitted.withColumn("_ratio", F.when(F.col("tokens") > 0, F.col("share") / F.col("tokens")))
-    highest = F.max("_ratio").over(Window.partitionBy())
-    rates = ratios.select(*listed, F.coalesce(F.col("_ratio") / highest, F.lit(1.0)).alias("rate"))
+    given = {c: (targets or {}).get(c) for c in DIMENSIONS}
+    listed = {f"_{c}": F.coalesce(c, F.lit(REST)) if given[c] is None else
+              F.when(F.col(c).isin(REST, *given[c]), F.col(c)).otherwise(REST) for c in DIMENSIONS}
+    cells = stored(counted.groupBy(*[value.alias(c) for c, value in listed.items()]).agg(F.sum("tokens").alias("tokens")))
+    present = cells.where("tokens > 0")
+    goals = {f"_{c}": _goals(present, f"_{c}", given[c], evenness) for c in DIMENSIONS}
+    fitted = stored(rake(present, {c: goal for c, goal in goals.items() if goal is not None}))
+    highest = fitted.agg(F.max("ratio")).first()[0] or 1.0
+    rates = stored(fitted.select(*listed, (F.col("ratio") / highest).alias("rate")).union(
+        cells.where("tokens = 0").select(*listed, F.lit(1.0).alias("rate"))
+    ))
+    if rates.count() <= BROADCAST_COMBINATIONS:
+        rates = F.broadcast(rates)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) / F.lit(float(2**53))
-    # The rates have one row for each combination of listed values: at most 101 for each column.
     return (
-        counted.drop("rate", "sampled").withColumns(listed).join(F.broadcast(rates), list(listed))
+        counted.drop("rate", "sampled").withColumns(listed).join(rates, list(listed))
         .withColumn("sampled", draw < F.col("rate")).drop(*listed)
     )
 
