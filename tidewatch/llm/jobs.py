@@ -1,6 +1,6 @@
 """Runnable jobs on a folder of tables: each takes (spark, data_dir) and returns its result.
 
-``data_dir`` holds the Parquet tables ``documents``, ``benchmark`` and ``embeddings``.
+``data_dir`` holds the Parquet tables ``documents``, ``benchmark``, ``labels`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.llm import (
-    decontamination, jaccard_join, language_id, license_scan, mixing, repeats, sharding, vector_links,
+    centroids, decontamination, importance, jaccard_join, language_id, license_scan, mixing, repeats, sharding, toxicity,
+    vector_links,
 )
 
 
@@ -60,3 +61,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"
     )
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of 64 components in 16 clusters after three rounds."""
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"), clusters=16, size=64, rounds=3, seed=1)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn towards the words of the benchmark texts."""
+    return importance.resample(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"),
+        percent=10, longest=1, buckets=10_000, least_words=20, seed=2024,
+    )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, learned without the documents held out for measuring."""
+    return toxicity.document_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
