@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.stored import stored
 
 #: About so many texts with each label are learned from, all if there are fewer.
-SAMPLE_TEXTS = 10_000
+SAMPLE_TEXTS = 5_000
 
 #: Share of them that the scores are calibrated with; the trees learn from the others.
 CALIBRATION_SHARE = 0.3
@@ -59,7 +59,9 @@ FEATURES = (
 )
 
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_][0-9@$*!|]+[^\W\d_]|([^\W\d_])\1\1")
+
+_LETTER = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
+_SUBSTITUTE = np.isin(np.arange(256), list(b"0123456789@$*!|"))
 
 
 def text_parts(text: str) -> Iterator[str]:
@@ -91,16 +93,24 @@ class Weights(dict):
         return found
 
 
+def disguised_spellings(data: np.ndarray) -> int:
+    """Places in UTF-8 bytes where a digit or symbol stands between letters, or an ASCII letter three times in a row."""
+    before, here, after = data[:-2], data[1:-1], data[2:]
+    substituted = _SUBSTITUTE[here] & _LETTER[before] & _LETTER[after]
+    repeated = (before == here) & (here == after) & _LETTER[here] & (here < 128)
+    return int(substituted.sum() + repeated.sum())
+
+
 def text_features(text: str, weights: Weights) -> list[float]:
     """The FEATURES of a whole text; all are 0 for one without words or other characters."""
     words = strong = telling = near = second = disguised = 0
     weight = 0.0
     characters = np.zeros(256, np.int64)
     for part in text_parts(text):
-        characters += np.bincount(np.frombuffer(part.encode("utf-8", "replace"), np.uint8), minlength=256)
-        lower = part.lower()
-        disguised += sum(1 for _ in _DISGUISED.finditer(lower))
-        found = _WORD.findall(lower)
+        data = np.frombuffer(part.encode("utf-8", "replace"), np.uint8)
+        characters += np.bincount(data, minlength=256)
+        disguised += disguised_spellings(data)
+        found = _WORD.findall(part.lower())
         own = np.fromiter(map(weights.__getitem__, found), float, len(found))
         address = np.flatnonzero(np.fromiter(map(SECOND_PERSON.__contains__, found), bool, len(found)))
         hits = np.flatnonzero(own >= TELLING)
@@ -162,51 +172,58 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     return {row["entry"]: row["weight"] for row in telling.collect()}
 
 
-def score_texts(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``documents`` (any columns and ``text``) with ``score``, the probability of being toxic, instead of ``text``.
+def learning_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled texts to learn from: text, toxic, weight.
 
-    ``labelled`` has text and toxic (0 or 1); rows without either are left out, and equal texts are learned once for each
-    label.  About SAMPLE_TEXTS of each label are drawn by their hash and weighted by how many they
-    stand for.  With labels of one kind only, every score is that label; without any it is 0.  An empty text has features too
-    (all zero) and gets the score that they lead to.
+    About SAMPLE_TEXTS different texts of each label are drawn by their hash, all if there are fewer, and weighted by how
+    many they stand for.  Only numbers are shuffled; the drawn ids, whose number is bounded, are sent to where the texts are.
+    """
+    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    hashed = documents.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("hash"))
+    different = stored(hashed.join(known, "doc_id").groupBy("toxic", "hash").agg(F.min("doc_id").alias("doc_id")))
+    sizes = {row["toxic"]: row["count"] for row in different.groupBy("toxic").count().collect()}
+    toxic, clean = (F.lit(min(1.0, SAMPLE_TEXTS / sizes.get(label, 1))) for label in (1, 0))
+    share = F.when(F.col("toxic") == 1, toxic).otherwise(clean)
+    draw = F.shiftrightunsigned("hash", 11) / F.lit(float(2**53))
+    drawn = different.where(draw < share).select("doc_id", "toxic", (1 / share).alias("weight"))
+    return documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic", "weight")
+
+
+def score_texts(texts: DataFrame, sample: DataFrame) -> DataFrame:
+    """``texts`` with ``score``, the probability of being toxic, instead of ``text``.
+
+    ``sample`` has text, toxic (0 or 1) and weight, and is small enough for a model to be fitted to it.  With labels of one kind only,
+    every score is that label; without any it is 0.  Null and empty texts have features too (all zero) and get the score that they lead to.
     """
-    known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    hashed = known.select("toxic", F.xxhash64("text").alias("hash")).distinct()
-    sizes = {row["toxic"]: row["count"] for row in hashed.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return documents.drop("text").withColumn("score", F.lit(float(max(sizes, default=0))))
-
-    def drawn(label: int):
-        return F.lit(min(1.0, SAMPLE_TEXTS / sizes[label]))
-
-    share = F.when(F.col("toxic") == 1, drawn(1)).otherwise(drawn(0))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
-    sample = stored(known.where(draw < share).distinct().select("text", "toxic", (1 / share).alias("weight")))
-    lexicon = learn_lexicon(sample)
     part = F.shiftrightunsigned(F.xxhash64(F.lit("calibration"), "text"), 11) / F.lit(float(2**53))
-    described = stored(with_features(sample.withColumn("calibrates", part < CALIBRATION_SHARE), lexicon))
-    training, held = described.where("NOT calibrates"), described.where("calibrates")
-    if min(part.select("toxic").distinct().count() for part in (training, held)) < 2:
-        training = held = described  # too few texts to hold any back
-    trees = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=20, maxDepth=3, stepSize=0.2, seed=1).fit(training)
+    sample = stored(sample.withColumn("calibrates", part < CALIBRATION_SHARE).repartition("text"))
+    kinds = {(row["toxic"], row["calibrates"]) for row in sample.select("toxic", "calibrates").distinct().collect()}
+    if len({toxic for toxic, _ in kinds}) < 2:
+        return texts.drop("text").withColumn("score", F.lit(float(max((toxic for toxic, _ in kinds), default=0))))
+    lexicon = learn_lexicon(sample)
+    described = stored(with_features(sample, lexicon))
+    training = held = described
+    if len(kinds) == 4:  # else there are too few texts to hold any back
+        training, held = described.where("NOT calibrates"), described.where("calibrates")
+    trees = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(training)
 
     def judged(described: DataFrame) -> DataFrame:
         found = trees.transform(described)
         return found.withColumn("raw", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
     calibration = IsotonicRegression(labelCol="toxic", featuresCol="raw", weightCol="weight", predictionCol="score").fit(judged(held))
-    return calibration.transform(judged(with_features(documents, lexicon))).drop("raw")
+    return calibration.transform(judged(with_features(texts, lexicon))).drop("raw")
 
 
 def document_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's toxicity, learned from the labels of three quarters of them: doc_id, held_out, score, predicted.
 
     Documents whose CRC-32 of the doc_id leaves remainder 2 by 4 are held out from learning, so
-    their scores measure accuracy.  A null doc_id is held out.  ``predicted`` is 1 from a score of THRESHOLD on.
+    their scores measure accuracy.  A null doc_id is held out.  Labels other than 0 and 1 are left out.
+    ``predicted`` is 1 from a score of THRESHOLD on.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(True))
     judged = documents.select("doc_id", "text", held_out.alias("held_out"))
-    learned = judged.where(~F.col("held_out")).join(labels.select("doc_id", "toxic"), "doc_id")
-    return score_texts(judged, learned).select(
+    return score_texts(judged, learning_sample(judged.where(~F.col("held_out")), labels)).select(
         "doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
