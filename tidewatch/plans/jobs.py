@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import (
-    anomaly, delivery, engagement, grid, overview, ranking, report, rollups, seasonality, trend,
+    anomaly, changes, delivery, engagement, forecast, grid, impact, lifecycle, overview, ranking, report, review, rollups,
+    seasonality, trend,
 )
-from tidewatch.plans import export, merge
+from tidewatch.plans import export, merge, nightly
 from tidewatch.sources import arrivals as arrivals_src
 from tidewatch.sources import store
-from tidewatch.sources.readings import read_readings, readings_path
+from tidewatch.sources.readings import conform_readings, read_readings, read_table, readings_path
 from tidewatch.workspace import job_dir
 
 
@@ -223,6 +224,34 @@ def series_time_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.series_time_slice(readings(spark, data_dir), 7001, "2024-01-01 00:00:00", "2024-02-01 00:00:00")
 
 
+# Changes, launches and outlook
+def series_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.series_changepoints(readings(spark, data_dir), 7, 3)
+
+
+def growth_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review.growth_review(readings(spark, data_dir), 90, 5)
+
+
+def activity_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.activity_bridge(readings(spark, data_dir))
+
+
+def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.launch_cohorts(readings(spark, data_dir))
+
+
+def daily_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.daily_activity_forecast(readings(spark, data_dir), "2024-08-04", 28)
+
+
+def event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity of each series around a systemic spike, read from the months it touches in the readings stored by month."""
+    base = _merge_dir(spark, "event_impact", data_dir)
+    stored = store.read_by_month(spark, _stored_readings(spark, data_dir, base))
+    return impact.event_impact(stored, "2023-11-24 20:00:00", 7, 3)
+
+
 # Combined views
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.headline_kpis(readings(spark, data_dir))
@@ -259,6 +288,13 @@ def store_readings_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.store_readings_by_series(readings(spark, data_dir), os.path.join(base, "readings"), table)
 
 
+def conformed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``events`` as readings of its users; rows that aren't any are written to a quarantine table."""
+    fitting, rejected = conform_readings(read_table(spark, data_dir, "events"), "user_id", "ts", "value")
+    store.write_table(rejected, os.path.join(job_dir(spark, "conformed_events", data_dir), "quarantine"))
+    return fitting
+
+
 # Delivered readings
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(arrivals_src.ARRIVALS_SCHEMA).parquet(readings_path(data_dir, "reading_arrivals"))
@@ -312,6 +348,13 @@ def incremental_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(merge.DAILY_SCHEMA).parquet(rollup).select("unique_id", "day", "daily_total", "n_rows")
 
 
+def nightly_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries, bring all stored rollups up to date and report the monthly figures that changed."""
+    return nightly.refresh(
+        spark, readings(spark, data_dir), _arrivals(spark, data_dir), _merge_dir(spark, "nightly_feed_refresh", data_dir)
+    )
+
+
 # Reports
 def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the standard analyses as CSV folders; return each one's name and row count."""

@@ -9,8 +9,9 @@ one time.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,21 +45,26 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(readings_path(data_dir, table))
 
 
-def conform_readings(df: DataFrame, id_col: str = "unique_id", time_col: str = "ds",
-                     value_col: str = "y") -> DataFrame:
-    """Cast a table to the readings schema, failing on NULL or out-of-range values.
+def _conformed(df: DataFrame, id_col: str, time_col: str, value_col: str) -> list[Column]:
+    """The three reading columns of any table; each is NULL where its value can't be converted."""
+    series = F.col(id_col).try_cast("long")
+    if isinstance(df.schema[id_col].dataType, (T.FractionalType, T.DecimalType)):
+        series = F.when(F.col(id_col) == series, series)  # no part of an id may be cut off
+    # A double's text has the digits it was written with, so it is rounded as written.
+    return [
+        F.col(time_col).try_cast("timestamp_ntz").alias("ds"),
+        F.col(value_col).cast("string").try_cast("decimal(10,2)").alias("y"),
+        series.alias("unique_id"),
+    ]
+
+
+def conform_readings(df: DataFrame, id_col: str = "unique_id", time_col: str = "ds", value_col: str = "y") -> tuple[DataFrame, DataFrame]:
+    """A table with other column names and types, split into readings and the rows that aren't any.
 
-    The checks are lazy ``raise_error`` expressions: the job fails when a bad
-    row is read rather than silently loading a NULL.
+    Values are rounded half away from zero to 2 places.  A row is rejected when its id, time or value is NULL or can't be converted, or when the
+    rounded value needs more than 8 digits before the point; NaN and infinities are such values.  Rejected
+    rows keep all columns of ``df`` and nothing else, so mended ones can be conformed like any others.
     """
-    ds = F.col(time_col).cast("timestamp_ntz")
-    y = F.col(value_col).cast("string").try_cast("decimal(10,2)")
-    uid = F.col(id_col).cast("long")
-    return df.select(
-        F.when(ds.isNull(), F.raise_error(F.lit("reading time is NULL or not a time")))
-        .otherwise(ds).cast("timestamp_ntz").alias("ds"),
-        F.when(y.isNull(), F.raise_error(F.lit("reading value is NULL or outside decimal(10,2)")))
-        .otherwise(y).cast("decimal(10,2)").alias("y"),
-        F.when(uid.isNull(), F.raise_error(F.lit("series id is NULL")))
-        .otherwise(uid).cast("long").alias("unique_id"),
-    )
+    columns = _conformed(df, id_col, time_col, value_col)
+    fits = reduce(lambda one, other: one & other, [column.isNotNull() for column in columns])
+    return df.where(fits).select(*columns), df.where(~fits)
