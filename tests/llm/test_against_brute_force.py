@@ -7,6 +7,7 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewatch.llm import (
     chat_format, decontamination, jaccard_join, language_id, license_scan, mixing, repeats, sharding, url_rules, vector_links,
@@ -177,6 +178,32 @@ def test_copies_share_a_shard_unless_they_are_too_many(spark):
     assert [text for text in set(texts) if len(places[zlib.crc32(text.encode())]) > 1] == ["many copies"]
 
 
+def test_groups_of_copies_that_fit_stay_whole(spark):
+    # Seven groups of a third to nearly all of a shard's size, and small texts that fill the rest.
+    texts = [f"group {k} " * 100 for k, n in enumerate([20, 30, 40, 50, 55, 22, 35]) for _ in range(n)]
+    texts += [f"small {i} " * 10 for i in range(2_500)]
+    documents = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, shard string, pieces string")
+    rows = sharding.shard_index(documents, 8).collect()
+    assert len({(r.text_crc32, r.shard) for r in rows}) == len(set(texts))
+    sizes = [sum(r.size for r in rows if r.shard == k) for k in range(8)]
+    assert max(sizes) < 1.02 * min(sizes)
+    assert {r.doc_id: r.shard for r in sharding.shard_documents(documents, 8).collect()} == {r.doc_id: r.shard for r in rows}
+
+
+def test_a_tiny_source_changes_no_other_rates(spark):
+    rows = [(i, "word " * 20, "en", f"s{i % 5}", None) for i in range(5_000)]
+
+    def share(rows):
+        rated = mixing.with_sampling_rates(spark.createDataFrame(rows, DOCUMENTS), keep=0.9)
+        found = {r.source: (r.kept, r.least) for r in rated.groupBy("source").agg(
+            F.avg(F.col("sampled").cast("int")).alias("kept"), F.min("rate").alias("least")).collect()}
+        return rated.selectExpr("avg(int(sampled))").first()[0], found
+
+    before, _ = share(rows)
+    after, sources = share([*rows, (9_999, "word", "en", "tiny", None)])
+    assert abs(before - 0.9) < 0.02 and abs(after - before) < 0.01 and sources["tiny"] == (1.0, 1.0)
+
+
 def test_mixing_meets_given_targets(spark):
     rows = [(i, "word " * 20, "en" if i % 4 else "fr", f"s{i % 3}", None) for i in range(6000)]
     rated = mixing.with_sampling_rates(spark.createDataFrame(rows, DOCUMENTS), {"lang": {"en": 0.5, "fr": 0.5}}, evenness=0.0)

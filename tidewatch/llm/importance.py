@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.ordering import numbered
 from tidewatch.llm.stored import stored
 
 #: For each byte: A-Z in lower case, other letters, digits and all bytes beyond ASCII as they are, the rest as blanks.
@@ -121,24 +122,6 @@ def gumbel_noise(key: Column, seed: int) -> Column:
     return F.floor(-1000 * F.log(-F.log(share))).cast("long")
 
 
-def numbered(rows: DataFrame, *order: Column) -> DataFrame:
-    """``rows`` with ``number``: their place in this order over the whole table, from 1.
-
-    Rows are sorted in ranges; a range's offset is the number of rows in those before it.
-    """
-    position = F.monotonically_increasing_id()  # the partition's number times 2**33, and the row's place in it
-    sorted_rows = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", position))
-    part = F.shiftright("_at", 33)
-    sizes = {row["part"]: row["count"] for row in sorted_rows.groupBy(part.alias("part")).count().collect()}
-    before, offsets = 0, []
-    for own in sorted(sizes):
-        offsets.append((own, before))
-        before += sizes[own]
-    starts = rows.sparkSession.createDataFrame(offsets, "_part long, _before long")
-    place = F.col("_before") + F.col("_at").bitwiseAND(F.lit(2**33 - 1)) + 1
-    return sorted_rows.join(F.broadcast(starts), part == F.col("_part")).select(*rows.columns, place.alias("number"))
-
-
 def resample(documents: DataFrame, target: DataFrame, percent: int = 10, longest: int = 2, buckets: int = 10_000,
              least_words: int = 20, seed: int = 2024) -> DataFrame:
     """Every document's weight and score for the distribution of ``target``, and its rank if it is drawn.

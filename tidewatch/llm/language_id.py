@@ -10,6 +10,7 @@ The pass runs over all distinct words of a group of texts at once.
 from __future__ import annotations
 
 import os
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -32,10 +33,10 @@ SAMPLE_DOCUMENTS = 500
 SAMPLE_WORDS = 10_000
 
 #: Bytes of text whose words are scored together.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 
-#: Words that take part in one forward pass, and the bytes of a word after which the next part counts as a word.
-PASS_WORDS, PART_BYTES = 20_000, 32
+#: Words times languages that take part in one forward pass, and the bytes of a word after which the next part counts as a word.
+PASS_SUMS, PART_BYTES = 20_000, 32
 
 #: Chance of a byte that no piece covers, in every language.
 STRAY_BYTE = 1e-8
@@ -82,6 +83,11 @@ class PieceModel:
         self.chances = np.full((len(languages), self.none + 1), 1.0 / max(1, self.none))
         self.chances[:, -1] = 0.0
 
+    @property
+    def pass_words(self) -> int:
+        """Words in one forward pass, fewer the more languages there are."""
+        return max(1, PASS_SUMS // max(1, len(self.languages)))
+
     def _steps(self, words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Pieces in the words: (start, end, words, their pieces), by start; start -1 is the mark before the word."""
         for start in range(-1, words.shape[1]):
@@ -121,8 +127,8 @@ class PieceModel:
         """For each word and language, the logarithm of the summed probability of all segmentations."""
         found = np.zeros((len(starts), len(self.languages)))
         order = np.argsort(lengths, kind="stable")
-        for at in range(0, len(order), PASS_WORDS):
-            chosen = order[at:at + PASS_WORDS]
+        for at in range(0, len(order), self.pass_words):
+            chosen = order[at:at + self.pass_words]
             own = lengths[chosen]
             words = _matrix(data, starts[chosen], own)
             sums = self.forward(words, own)
@@ -135,8 +141,8 @@ class PieceModel:
             texts = sorted(words[language], key=len)
             for _ in range(rounds):
                 expected = np.full(self.none + 1, smoothing)
-                for at in range(0, len(texts), PASS_WORDS):
-                    part = texts[at:at + PASS_WORDS]
+                for at in range(0, len(texts), self.pass_words):
+                    part = texts[at:at + self.pass_words]
                     lengths = np.array([len(w) for w in part])
                     data = np.frombuffer(b"".join(part), np.uint8)
                     block = _matrix(data, np.cumsum(lengths) - lengths, lengths)
@@ -230,20 +236,19 @@ def learn_languages(labelled: DataFrame, vocabulary: list[str] | None = None) ->
     ]), F.col("lang"))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
 
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                words = text.encode().lower().split()
-                counts = Counter(w[at:at + PART_BYTES] for w in words for at in range(0, len(w), PART_BYTES))
-                yield pd.DataFrame({"lang": lang, "word": list(counts), "n": list(counts.values())})
-
-    counted = known.where(draw < share).distinct().mapInPandas(count_words, "lang string, word binary, n long")
+    # Only A-Z change their case, and long words are cut between bytes, as in prediction.
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = known.where(draw < share).distinct().select("lang", F.explode(F.split(lower, r"[\t-\r ]+")).alias("word")).where("word <> ''")
+    counted = words.groupBy("lang", "word").agg(F.count("*").alias("n")).select("lang", "n", F.explode(F.transform(
+        F.sequence(F.lit(0), F.floor((F.octet_length("word") - 1) / PART_BYTES).cast("int")),
+        lambda part: F.substring(F.col("word").cast("binary"), part * PART_BYTES + 1, F.lit(PART_BYTES)),
+    )).alias("word"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     frequent = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).withColumn("_rank", F.row_number().over(order))
-    words: dict[str, Counter] = {lang: Counter() for lang in languages}
+    found: dict[str, Counter] = {lang: Counter() for lang in languages}
     for row in frequent.where(F.col("_rank") <= SAMPLE_WORDS).collect():
-        words[row["lang"]][bytes(row["word"])] = row["n"]
-    model.fit(words)
+        found[row["lang"]][bytes(row["word"])] = row["n"]
+    model.fit(found)
     return model
 
 
@@ -251,12 +256,14 @@ def language_of(text: Column, model: PieceModel) -> Column:
     """Struct of lang_pred and score (0 to 1) for a text; ``und`` and 0 if it is null or has no letters."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield shared.value.predict(pa.array(texts, pa.large_string(), from_pandas=True))
+            found = shared.value.predict(texts)
+            yield pa.StructArray.from_arrays([pa.array(found["lang_pred"], pa.string()), pa.array(found["score"])], ["lang_pred", "score"])
 
-    return predict(text)
+    # Marked so that the optimiser doesn't repeat the function for every use of its result.
+    return predict.asNondeterministic()(text)
 
 
 def held_out_languages(documents: DataFrame) -> DataFrame:
@@ -279,6 +286,8 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     Rejected are documents whose text is null or has no letters.
     """
     model = learn_languages(documents)
-    found = documents.withColumn("_found", language_of(F.col("text"), model)["lang_pred"])
-    known = found.where(F.col("_found") != UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "_found")).select(*documents.columns)
+    rows = documents.select(F.struct(*documents.columns).alias("row"), language_of(F.col("text"), model)["lang_pred"].alias("found"))
+    known = rows.where(F.col("found") != UNDETERMINED)
+    return known.select(*[
+        F.coalesce("row.lang", "found").alias(c) if c.lower() == "lang" else F.col("row")[c].alias(c) for c in documents.columns
+    ])

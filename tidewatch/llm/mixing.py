@@ -28,6 +28,9 @@ TOPIC_PATTERNS = {
 #: The columns whose token shares are set.
 DIMENSIONS = ("source", "lang", "topic")
 
+#: Share of all tokens that is sampled, unless another is asked for.
+KEPT_SHARE = 0.9
+
 #: Combinations of source, language and topic up to which their rates are sent to every executor.
 BROADCAST_COMBINATIONS = 100_000
 
@@ -94,14 +97,36 @@ def rake(cells: DataFrame, goals: dict[str, DataFrame], tolerance: float = 1e-4,
     return scaled(list(factors))
 
 
+def _rate(fitted: DataFrame, keep: float | None) -> Column:
+    """The sampling rate by a cell's ``ratio``: in proportion to it, but one at most.
+
+    With ``keep``, what cells above one can't give is taken from the others, until that share of all tokens is
+    reached.  Each step can only bring more cells to one, so few are needed.
+    """
+    if keep is None:
+        return F.col("ratio") / (fitted.agg(F.max("ratio")).first()[0] or 1.0)
+    wanted = keep * (fitted.agg(F.sum("tokens")).first()[0] or 0)
+    scale, whole = 0.0, -1
+    while True:
+        full = F.col("ratio") * scale >= 1
+        sums = fitted.agg(
+            F.coalesce(F.sum(F.when(full, F.col("tokens"))), F.lit(0)).alias("whole"),
+            F.coalesce(F.sum(F.when(~full, F.col("tokens") * F.col("ratio"))), F.lit(0.0)).alias("others"),
+        ).first()
+        if sums["whole"] == whole or sums["others"] <= 0:
+            return F.when(full, 1.0).otherwise(F.col("ratio") * scale)
+        whole, scale = sums["whole"], max(scale, (wanted - sums["whole"]) / sums["others"])
+
+
 def with_sampling_rates(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None,
-                        evenness: float = 0.1, seed: int = 17) -> DataFrame:
+                        evenness: float = 0.1, keep: float | None = None, seed: int = 17) -> DataFrame:
     """``documents`` with ``topic``, ``tokens``, ``rate`` and ``sampled`` (replacing columns of these names).
 
     ``targets`` gives token shares for values of source, lang or topic; in a column without
     any, every value keeps its present share, evened out by ``evenness`` (0: as they are, 1: all equal).
-    Tokens are runs of characters that are not white space.  The rates are as high as the
-    targets allow: the scarcest combination has rate 1 and keeps all its documents.
+    Tokens are runs of characters that are not white space.  ``keep`` is the share of all tokens to be sampled; combinations too
+    scarce for their targets then keep all their documents.  Without it all targets are met, with rates as high as
+    they allow: the scarcest combination has rate 1, which can leave little of the others.
     ``sampled`` follows from a hash of ``seed`` and doc_id, so a rerun takes the same
     documents and documents with the same doc_id share their draw.  Documents without
     tokens have the rate of their combination, or 1 if it has no tokens at all.
@@ -118,8 +143,7 @@ def with_sampling_rates(documents: DataFrame, targets: dict[str, dict[str, float
     present = cells.where("tokens > 0")
     goals = {f"_{c}": _goals(present, f"_{c}", given[c], evenness) for c in DIMENSIONS}
     fitted = stored(rake(present, {c: goal for c, goal in goals.items() if goal is not None}))
-    highest = fitted.agg(F.max("ratio")).first()[0] or 1.0
-    rates = stored(fitted.select(*listed, (F.col("ratio") / highest).alias("rate")).union(
+    rates = stored(fitted.select(*listed, _rate(fitted, keep).alias("rate")).union(
         cells.where("tokens = 0").select(*listed, F.lit(1.0).alias("rate"))
     ))
     if rates.count() <= BROADCAST_COMBINATIONS:
@@ -131,14 +155,14 @@ def with_sampling_rates(documents: DataFrame, targets: dict[str, dict[str, float
     )
 
 
-def sampling_rates(documents: DataFrame) -> DataFrame:
+def sampling_rates(documents: DataFrame, keep: float = KEPT_SHARE) -> DataFrame:
     """Every document's sampling rate for slightly evened-out shares, and whether it is sampled."""
-    rated = with_sampling_rates(documents.select("doc_id", "text", "source", "lang"))
+    rated = with_sampling_rates(documents.select("doc_id", "text", "source", "lang"), keep=keep)
     return rated.select("doc_id", "source", "lang", "topic", "tokens", "rate", "sampled")
 
 
-def mix_documents(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def mix_documents(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = KEPT_SHARE) -> DataFrame:
     """The sampled documents, with the columns of ``documents``."""
     key = documents.withColumn("_row", F.struct(*documents.columns))
-    rated = with_sampling_rates(key.select("_row", "doc_id", "text", "source", "lang"), targets)
+    rated = with_sampling_rates(key.select("_row", "doc_id", "text", "source", "lang"), targets, keep=keep)
     return rated.where("sampled").select("_row.*")

@@ -1,17 +1,20 @@
-"""Contiguous shards of near-equal size, cut from a global prefix sum of document sizes.
+"""Shards of near-equal size that keep equal texts together.
 
-The documents' sizes (not their texts) are ordered by range partitions.  Each
-partition's total gives the offset of the next, a running sum inside each
-partition gives every document its place in the global sum, and equal targets
-cut that sum into shards.  No task sees more than one partition, and only one
-row per partition is broadcast.
+Documents are ordered by their text's checksum, so copies are neighbours.  A prefix sum of sizes
+over this order, found from the totals of its ranges, is cut at equal targets, always between two texts.  Groups of
+copies that are large against a shard would make that uneven.  There are few of them, so they are
+given to shards beforehand, and the cuts leave room for them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass, field
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.ordering import numbered, running_totals
 from tidewatch.llm.stored import stored
 
 #: Bytes added to each document's text for its length prefix in a shard file.
@@ -27,97 +30,114 @@ def text_checksum(text: Column) -> Column:
     """Unsigned CRC-32 of the UTF-8 text; 0, the checksum of no bytes, if null."""
     return F.coalesce(F.crc32(text.cast("binary")), F.lit(0)).cast("long")
 
+#: Copies of a text count as a large group from this share of a shard's target size on.
+LARGE_SHARE = 0.05
+
+
+@dataclass
+class Layout:
+    """Which shard a document belongs to, by its text's checksum and, in divided groups, its doc_id."""
+
+    #: Shards of other than large groups, and from which checksum on each takes them, both ascending.
+    shards: list[int] = field(default_factory=lambda: [0])
+    starts: list[int] = field(default_factory=lambda: [0])
+    #: Checksum, first doc_id (None: from the beginning) and shard of each piece of a large group.
+    pieces: list[tuple] = field(default_factory=list)
+
+    def place(self, documents: DataFrame, checksum: Column) -> DataFrame:
+        """``documents`` with ``shard``, replacing a column of that name; nothing but the layout is sent anywhere."""
+        rows = documents.select(F.struct(*documents.columns).alias("row"), checksum.alias("checksum"))
+        id_type = documents.schema["doc_id"].dataType.simpleString()
+        pieces = documents.sparkSession.createDataFrame(self.pieces, f"checksum long, first {id_type}, shard int")
+        large = pieces.groupBy("checksum").agg(F.array_sort(F.collect_list(F.struct("first", "shard"))).alias("pieces"))
+        reached = F.filter("pieces", lambda piece: piece["first"].isNull() | (piece["first"] <= F.col("row.doc_id")))
+        starts, shards = (F.array(*map(F.lit, values)) for values in (self.starts, self.shards))
+        usual = F.element_at(shards, F.greatest(F.size(F.filter(starts, lambda start: start <= F.col("checksum"))), F.lit(1)))
+        shard = F.when(F.col("pieces").isNull(), usual).otherwise(F.element_at(reached, -1)["shard"])
+        return rows.join(F.broadcast(large), "checksum", "left").select(
+            *[F.col("row")[c].alias(c) for c in documents.columns if c.lower() != "shard"], shard.cast("int").alias("shard")
+        )
+
 
-def place_in_shards(items: DataFrame, shards: int, order_by: list[str]) -> DataFrame:
-    """``items`` with ``shard`` (int, 0 to ``shards`` - 1) and ``slot`` (long, gapless from 0 in each shard).
+def divide_groups(groups: list[tuple[int, int, int]], shards: int, target: int) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """Shards for large groups (checksum, bytes, rows): pieces (checksum, bytes before it, shard), and each shard's free bytes.
 
-    ``items`` has a positive ``size`` column; ``order_by`` names the columns that order
-    it.  An item goes to the shard that holds the middle of its bytes, so shards are
-    contiguous in that order and differ from the target by less than the largest item.  Items
-    with the same value in the first of these columns count as one if they are together no
-    larger than that, so a cut divides none but large groups.  Null keys come first, an empty table
-    gives an empty result, and columns named ``shard`` or ``slot`` are replaced.
+    The largest group comes first, to where it leaves the least room.  One that fits nowhere is divided, unless it is a single row.
     """
-    group = order_by[0]
-    ranged = stored(
-        items.drop("shard", "slot").repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id())
-    )
-    totals = ranged.groupBy("_part").agg(
-        F.sum("size").alias("_bytes"), F.count("*").alias("_rows"), F.max("size").alias("_size")
-    )
-    # One row per partition, so this window stays small whatever the table's size.
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = totals.select(
-        "_part",
-        F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_bytes_before"),
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.sum("_bytes").over(everything).cast("decimal(38,0)").alias("_total"),
-        F.max("_size").over(everything).alias("_largest"),
-    )
-    shard_of_middle = F.expr(f"int((_middle * {shards}BD) div (_total * 2BD))")
-    inside = Window.partitionBy("_part").orderBy(*order_by)
-    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = stored(
-        ranged.withColumn("_end", F.sum("size").over(running))
-        .withColumn("_row", F.row_number().over(inside))
-        .join(F.broadcast(offsets), "_part")
-        .withColumn("_middle", (F.col("_bytes_before") + F.col("_end")) * 2 - F.col("size"))
-        .withColumn("shard", shard_of_middle)
-        .withColumn("_place", F.col("_rows_before") + F.col("_row") - 1)
-    )
-    # Groups on both sides of a cut are the last of one shard and the first of the next: fewer than there are shards.
-    ends = placed.groupBy("shard").agg(F.min(F.struct(group)).alias("first"), F.max(F.struct(group)).alias("last"))
-    divided = ends.select("shard", F.explode(F.array_distinct(F.array("first", "last"))).alias("_group")).groupBy(
-        "_group").count().where("count > 1")
-    whole = placed.join(F.broadcast(divided), F.struct(group) == F.col("_group")).groupBy("_group", "_total", "_largest").agg(
-        F.sum("size").alias("_bytes"), (F.min(F.col("_middle") - F.col("size")) + F.sum("size")).alias("_middle")
-    ).where("_bytes <= _largest").select("_group", shard_of_middle.alias("_shard"))
-    placed = placed.join(F.broadcast(whole), F.struct(group) == F.col("_group"), "left").withColumn(
-        "shard", F.coalesce("_shard", "shard"))
-    starts = placed.groupBy("shard").agg(F.min("_place").alias("_first"))
-    return placed.join(F.broadcast(starts), "shard").select(
-        *[c for c in items.columns if c.lower() not in ("shard", "slot")],
-        "shard",
-        (F.col("_place") - F.col("_first")).alias("slot"),
-    )
+    free, pieces = [target] * shards, []
+    for group, size, rows in sorted(groups, key=lambda g: (-g[1], g[0])):
+        start = 0
+        while start < size:
+            rest = size - start
+            fitting = [k for k in range(shards) if free[k] >= rest]
+            shard = min(fitting, key=lambda k: free[k]) if fitting else max(range(shards), key=lambda k: free[k])
+            taken = rest if fitting or rows == 1 or free[shard] <= 0 else free[shard]
+            pieces.append((group, start, shard))
+            free[shard] -= taken
+            start += taken
+    return pieces, [max(0, room) for room in free]
+
+
+def lay_out(index: DataFrame, shards: int) -> Layout:
+    """The layout for documents with doc_id, size and text_crc32; what is collected is bounded by the number of shards."""
+    groups = stored(index.groupBy("text_crc32").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    if not total:
+        return Layout()
+    target = -(-total // shards)
+    is_large = F.col("size") > target * LARGE_SHARE
+    large = [(r["text_crc32"], r["size"], r["rows"]) for r in groups.where(is_large).collect()]
+    pieces, free = divide_groups(large, shards, target)
+
+    # The other groups fill the free bytes in order; each goes to where its middle lies.
+    small = running_totals(groups.where(~is_large).select("text_crc32", "size"), "size", "text_crc32")
+    scale = (total - sum(size for _, size, _ in large)) / max(1, sum(free))
+    ends = [end * scale for end in accumulate(free)][:-1]
+    middle = F.col("before") + F.col("size") / 2
+    reached = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= middle)) if ends else F.lit(0)
+    cuts = sorted((r["first"], r["shard"]) for r in small.groupBy(reached.alias("shard")).agg(F.min("text_crc32").alias("first")).collect())
+
+    # Divided groups need the doc_id with which each piece starts.
+    starts: dict[int, list[tuple[int, int]]] = {}
+    for group, start, shard in pieces:
+        starts.setdefault(group, []).append((start, shard))
+    placed = [(group, None, own[0][1]) for group, own in starts.items()]
+    divided = {group: own for group, own in starts.items() if len(own) > 1}
+    if divided:
+        bounds = index.sparkSession.createDataFrame([(g, [s for s, _ in own]) for g, own in divided.items()], "_group long, _starts array<long>")
+        rows = running_totals(
+            index.join(F.broadcast(bounds), F.col("text_crc32") == F.col("_group")).select("text_crc32", "doc_id", "size", "_starts"),
+            "size", "text_crc32", "doc_id",
+        )
+        offset = rows.groupBy("text_crc32").agg(F.min("before").alias("_offset"))
+        piece = F.size(F.filter("_starts", lambda start: start <= F.col("before") - F.col("_offset") + F.col("size") / 2))
+        firsts = rows.join(F.broadcast(offset), "text_crc32").groupBy("text_crc32", piece.alias("piece")).agg(F.min("doc_id").alias("first"))
+        placed += [(r["text_crc32"], r["first"], divided[r["text_crc32"]][r["piece"] - 1][1]) for r in firsts.where("piece > 1").collect()]
+    return Layout([shard for _, shard in cuts] or [0], [first for first, _ in cuts] or [0], placed)
+
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", text_size(F.col("text")).alias("size"), text_checksum(F.col("text")).alias("text_crc32"))
 
 
 def shard_index(documents: DataFrame, shards: int = 24) -> DataFrame:
-    """Shard and slot of every document: doc_id, size, text_crc32, shard, slot.
+    """Shard and slot of every document: doc_id, size, text_crc32, shard, slot (gapless from 0 in each shard).
 
-    Documents are ordered by their text's checksum, then doc_id, so that copies of
-    a text share a shard, unless they are too many for near-equal sizes, and sources are spread
-    over all shards.  Only these few numbers are shuffled, never texts.
+    Shards have near-equal sizes.  Equal texts share a shard, unless they are more than still fits into one.  Only these few
+    numbers are shuffled, never texts.  A null text counts as empty; an empty table gives an empty result.
     """
-    sizes = documents.select(
-        "doc_id", text_size(F.col("text")).alias("size"), text_checksum(F.col("text")).alias("text_crc32")
+    sizes = stored(_sizes(documents))
+    placed = lay_out(sizes, shards).place(sizes, F.col("text_crc32"))
+    ordered = numbered(placed, F.col("shard"), F.col("text_crc32"), F.col("doc_id"))
+    starts = ordered.groupBy(F.col("shard").alias("_shard")).agg(F.min("number").alias("_first"))
+    return ordered.join(F.broadcast(starts), F.col("shard") == F.col("_shard")).select(
+        *sizes.columns, "shard", (F.col("number") - F.col("_first")).alias("slot")
     )
-    return place_in_shards(sizes, shards, ["text_crc32", "doc_id"])
 
 
 def shard_documents(documents: DataFrame, shards: int = 24) -> DataFrame:
-    """``documents`` with a ``shard`` column (replacing one of that name).
+    """``documents`` with a ``shard`` column (replacing one of that name), in the shards of :func:`shard_index`.
 
-    The index gives the first key of each shard.  These keys, one per shard, are all
-    that is brought together; every document then finds its shard by comparing its own
-    key with them, so texts are not shuffled.  Repeated rows have equal keys and
-    stay in one shard.
+    Every document finds its shard from its own text and doc_id, so texts are not shuffled.
     """
-    key = F.struct("text_crc32", "doc_id")
-    starts = sorted(
-        shard_index(documents, shards).groupBy("shard").agg(F.min(key).alias("first")).collect(),
-        key=lambda row: row["shard"],
-    )
-    if not starts:
-        return documents.withColumn("shard", F.lit(0))
-    id_type = documents.schema["doc_id"].dataType
-    firsts = F.array(*[
-        F.struct(F.lit(r["first"]["text_crc32"]).cast("long").alias("text_crc32"),
-                 F.lit(r["first"]["doc_id"]).cast(id_type).alias("doc_id"))
-        for r in starts
-    ])
-    own = F.struct(text_checksum(F.col("text")).alias("text_crc32"), F.col("doc_id"))
-    reached = F.size(F.filter(firsts, lambda first: first <= own))
-    numbers = F.array(*[F.lit(r["shard"]) for r in starts])
-    return documents.withColumn("shard", F.element_at(numbers, F.greatest(reached, F.lit(1))))
+    return lay_out(stored(_sizes(documents)), shards).place(documents, text_checksum(F.col("text")))

@@ -50,7 +50,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.translate("host", _UPPER, _LOWER).alias("rule_host"), F.coalesce("path", F.lit("")).alias("rule_path"), "verdict"
     ).where("rule_host IS NOT NULL")
     shapes = named.select(_labels(F.col("rule_host")).alias("n"), F.char_length("rule_path").alias("m")).distinct()
-    known = F.array(*[F.struct(F.lit(s["n"]).alias("labels"), F.lit(s["m"]).alias("length")) for s in shapes.collect()])
+    known = F.array(*[F.struct(F.lit(s["n"]).alias("labels"), F.lit(s["m"]).alias("length")) for s in shapes.collect()]).cast(
+        "array<struct<labels:int,length:int>>"  # an empty list has no type of its own
+    )
 
     def digest(host: Column, path: Column) -> Column:
         return F.sha2(F.concat(host, path), 256)
