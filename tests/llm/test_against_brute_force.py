@@ -232,6 +232,16 @@ def test_licences_and_benchmark_items(spark, documents):
     assert {r.doc_id: r.license for r in license_scan.find_notices(table).collect()} == {1: None, 2: None, 3: None, 4: None, 5: "MIT"}
 
 
+def test_benchmark_items_are_found_in_any_letter_case(spark):
+    items = [" ".join(w.translate(str.maketrans("0123456789w", "aeioubcdfgh")) for w in _prose(k, 12)).capitalize() + f" Anna took {k} km." for k in range(20)]
+    cases = [(i, change(text)) for i, text in enumerate(items) for change in (str, str.lower, str.upper, str.title)]
+    rows = [(k, f"before it {text} and after", None, None, None) for k, (_, text) in enumerate(cases)]
+    others = [(1_000 + k, " ".join(reversed(text.split())), None, None, None) for k, (_, text) in enumerate(cases)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_items(spark.createDataFrame(rows + others, DOCUMENTS), table).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, i) for k, (i, _) in enumerate(cases)} and len(found) == len(cases)
+
+
 def test_a_long_quote_from_a_benchmark_item_is_found(spark):
     item = _prose(4, 90)
     plain = " ".join("".join(chr(97 + int(d)) for d in w[1:]) + "x" for w in item).split()

@@ -4,11 +4,14 @@ Texts are turned into templates: numbers, capitalised words and units become typ
 Windows of five template words are hash-joined with those of the benchmark items.
 Matches that continue each other should fill equal slots of the item with equal words,
 which tells a question with new values from text that only looks like one: windows
-around a slot that is filled with another word than usual are left out.
+around a slot that is filled with another word than usual are left out.  Capitals tell names, so
+texts are also compared in lower case, with slots for numbers and units only: quotes are then found in any letter case.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ UNITS = (
 )
 
 #: Slots that stand for numbers, names and units.
-NUMBER, NAME, UNIT = "0", "N", "U"
+NUMBER, UNIT, NAME = "0", "1", "2"
 
 
 def plain_words(text: Column) -> Column:
@@ -40,40 +43,49 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(text, f"[{PUNCTUATION}]+", ""), r"\s{2,}|[^\S ]", " "))
 
 
-def template(words: Column) -> Column:
-    """Plain words with typed slots for numbers, units after a number, and capitalised words."""
+def measured(words: Column) -> Column:
+    """Plain words with typed slots for numbers and for units after a number."""
     numbered = F.regexp_replace(words, r"[^ ]*\p{N}[^ ]*", NUMBER)
-    measured = F.regexp_replace(numbered, rf"(?<=\b{NUMBER} )(?:{'|'.join(UNITS)})(?= |$)", UNIT)
-    return F.regexp_replace(measured, r"(?<![^ ])\p{Lu}(?!(?<=U)(?: |$))[^ ]*", NAME)
+    return F.regexp_replace(numbered, rf"(?<=\b{NUMBER} )(?i:{'|'.join(UNITS)})(?= |$)", UNIT)
 
 
-def template_windows(texts: DataFrame, key: str, least_plain: int = 0) -> DataFrame:
-    """Windows of every text with at least ``least_plain`` words that are not slots: key, position, code, filler.
+def template_windows(texts: DataFrame, key: str, least_plain: int | None = None) -> DataFrame:
+    """Windows of every text: key, position, code, filler.
 
-    ``filler`` is the hash of the word that fills the window's first position if that is
-    a slot, else null.
+    ``filler`` is the hash of the word that fills the window's first position if that is a slot, else null.  Each window has a code with
+    slots for names and one in lower case without them; equal ones are given once.  With ``least_plain`` both are given with the
+    column ``named``, if they have so many words that are not slots.
     """
-    slots = [NUMBER, NAME, UNIT]
+    slots = [NUMBER, UNIT, NAME]
 
-    def windows(words: Column, templated: Column) -> Column:
-        def window(i: Column) -> Column:
+    def windows(words: Column, named: Column, lower: Column) -> Column:
+        def window(i: Column, templated: Column, names: bool) -> Column:
             inside = [F.get(templated, i + k) for k in range(WINDOW)]
-            code = F.xxhash64(*inside)
-            if least_plain:
+            code, kind = F.xxhash64(*inside), []
+            if least_plain is not None:
                 plain = sum((F.when(w.isin(slots), 0).otherwise(1) for w in inside), F.lit(0))
-                code = F.when(plain >= least_plain, code)
-            return F.struct(
-                i.alias("position"),
-                code.alias("code"),
-                F.when(inside[0].isin(slots), F.xxhash64(F.get(words, i))).alias("filler"),
-            )
+                code, kind = F.when(plain >= least_plain, code), [F.lit(names).alias("named")]
+            filler = F.when(inside[0].isin(slots), F.xxhash64(F.lower(F.get(words, i))))
+            return F.struct(i.alias("position"), code.alias("code"), filler.alias("filler"), *kind)
+
+        def both(i: Column) -> Column:
+            one, other = window(i, named, True), window(i, lower, False)
+            if least_plain is not None:
+                return F.array(one, other)
+            has_name = reduce(Column.__or__, [F.get(named, i + k) == NAME for k in range(WINDOW)])
+            return F.when(has_name, F.array(one, other)).otherwise(F.array(one))
 
         last = F.size(words) - WINDOW
-        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), window))
+        return F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), both)))
 
-    every = let(plain_words(F.col("text")), lambda plain: let(
-        F.split(plain, " "), lambda words: let(F.split(template(plain), " "), lambda templated: windows(words, templated))
-    ))
+    def names(words: Column) -> Column:
+        return F.regexp_replace(words, r"(?<![^ ])\p{Lu}[^ ]*", NAME)
+
+    every = let(plain_words(F.col("text")), lambda plain: let(measured(plain), lambda slotted: let(
+        F.split(plain, " "), lambda words: let(F.split(F.lower(names(slotted)), " "), lambda named: let(
+            F.split(F.lower(slotted), " "), lambda lower: windows(words, named, lower)
+        ))
+    )))
     return texts.where("text IS NOT NULL").select(key, F.inline(every)).where("code IS NOT NULL")
 
 
@@ -129,25 +141,25 @@ def find_items(documents: DataFrame, benchmark: DataFrame, least: float = LEAST_
     doc_id count as one document.
     """
     items = stored(template_windows(benchmark.where("item_id IS NOT NULL").select("item_id", "text"), "item_id", LEAST_PLAIN))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("position").alias("windows"))
+    sizes = items.groupBy("item_id", "named").agg(F.countDistinct("position").alias("windows"))
     sought = items.select(
-        "item_id", "code", F.col("position").alias("item_position"), F.col("filler").alias("item_filler"),
-        F.lag("position").over(Window.partitionBy("item_id").orderBy("position")).alias("previous"),
+        "item_id", "named", "code", F.col("position").alias("item_position"), F.col("filler").alias("item_filler"),
+        F.lag("position").over(Window.partitionBy("item_id", "named").orderBy("position")).alias("previous"),
     )
     if sought.count() <= BROADCAST_WINDOWS:
         sought = F.broadcast(sought)
     hits = template_windows(documents.select("doc_id", "text"), "doc_id").join(sought, "code")
     # Matches at the same distance between document and item continue each other.
-    runs = hits.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).agg(
+    runs = hits.groupBy("doc_id", "item_id", "named", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.collect_set(F.struct("item_position", "previous", "item_filler", "filler")).alias("matches")
-    ).select("doc_id", "item_id", without_conflicts(F.col("matches")).alias("matches"))
-    found = runs.groupBy("doc_id", "item_id").agg(
+    ).select("doc_id", "item_id", "named", without_conflicts(F.col("matches")).alias("matches"))
+    found = runs.groupBy("doc_id", "item_id", "named").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("matches.item_position")))).alias("found"),
         F.max(quoted_words(F.col("matches"))).alias("quoted"),
     )
-    return found.join(sizes, "item_id").select(
-        "doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share"), "quoted"
-    ).where((F.col("share") >= least) | (F.col("quoted") >= LEAST_QUOTE)).drop("quoted")
+    share = F.col("found") / F.col("windows")
+    return found.join(sizes, ["item_id", "named"]).where((share >= least) | (F.col("quoted") >= LEAST_QUOTE)).groupBy(
+        "doc_id", "item_id").agg(F.max(share).alias("share"))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
