@@ -232,6 +232,16 @@ def test_licences_and_benchmark_items(spark, documents):
     assert {r.doc_id: r.license for r in license_scan.find_notices(table).collect()} == {1: None, 2: None, 3: None, 4: None, 5: "MIT"}
 
 
+def test_every_known_notice_is_told_from_its_relatives(spark):
+    rows, want = [], set()
+    for k, (license, notice) in enumerate(license_scan.NOTICES):
+        for j, text in enumerate((notice, f"# made-up header\n# {notice}\n\nimport tide", f"The tide rises. {notice} The tide falls again.")):
+            rows.append((3 * k + j, text, None, None, None))
+            want.add((3 * k + j, license))
+    found = license_scan.find_notices(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {(r.doc_id, r.license) for r in found} == want
+
+
 def test_benchmark_items_are_found_in_any_letter_case(spark):
     items = [" ".join(w.translate(str.maketrans("0123456789w", "aeioubcdfgh")) for w in _prose(k, 12)).capitalize() + f" Anna took {k} km." for k in range(20)]
     cases = [(i, change(text)) for i, text in enumerate(items) for change in (str, str.lower, str.upper, str.title)]
