@@ -42,6 +42,9 @@ RARE = 24
 #: Documents up to which a region is compared pair by pair, and pivots that divide a larger one.
 SMALL_REGION, PIVOTS = 256, 8
 
+#: Rows of the table of common codes that are finished together, and pairs that are counted together; both bound memory.
+ROWS_AT_ONCE, HELD_AT_ONCE = 256, 500_000
+
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -90,19 +93,27 @@ def _compare_all(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
     holders = np.diff(np.append(starts, len(codes)))
     common = np.zeros(count * count, np.float32)
     for size in range(2, min(RARE, count) + 1):
-        held = owners[starts[holders == size][:, None] + np.arange(size)]
         one, other = np.triu_indices(size, 1)
-        np.add.at(common, (held[:, one] * count + held[:, other]).ravel(), np.float32(1))
+        begins = starts[holders == size]
+        for at in range(0, len(begins), HELD_AT_ONCE // len(one) + 1):
+            held = owners[begins[at:at + HELD_AT_ONCE // len(one) + 1, None] + np.arange(size)]
+            np.add.at(common, (held[:, one] * count + held[:, other]).ravel(), np.float32(1))
     common = common.reshape(count, count)
     frequent = np.flatnonzero(holders > RARE)
-    for at in range(0, len(frequent), 2_048):
-        part = frequent[at:at + 2_048]
+    for at in range(0, len(frequent), 1_024):
+        part = frequent[at:at + 1_024]
         held = np.zeros((count, len(part)), np.float32)
         for column, code in enumerate(part):
             held[owners[starts[code]:starts[code] + holders[code]], column] = 1.0
-        common += held @ held.T
-    union = sizes[:, None] + sizes[None] - common
-    return np.nonzero(np.triu(100 * common >= percent * union, 1))
+        for row in range(0, count, ROWS_AT_ONCE):
+            common[row:row + ROWS_AT_ONCE] += held[row:row + ROWS_AT_ONCE] @ held.T
+    found = []
+    for row in range(0, count, ROWS_AT_ONCE):
+        own = common[row:row + ROWS_AT_ONCE]
+        union = sizes[row:row + ROWS_AT_ONCE, None] + sizes[None] - own
+        left, right = np.nonzero(np.triu(100 * own >= percent * union, row + 1))
+        found.append((left + row, right))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
