@@ -1,9 +1,10 @@
 """Training conversations from reply trees: one formatted text for each chosen root-to-leaf path.
 
 Messages form trees through their parent ids.  Self-joins that double the known
-part of every path enumerate the root-to-leaf paths in as many rounds as the
-logarithm of the deepest thread; only ids and scores take part.  The best-scored
-paths of each tree are then joined with the texts and formatted.
+part of every path score the root-to-leaf paths in as many rounds as the
+logarithm of the deepest thread; a message carries one ancestor and a score, never
+its whole path.  Only the best-scored paths of each tree are then expanded over the
+stored ancestors, joined with the texts and formatted.
 
 The template wraps each turn as ``<s>role\\ntext</s>\\n``.  Control strings inside a text
 get a backslash after their bracket (one more if there are some already), so no text
@@ -55,38 +56,55 @@ def thread_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
-def leaf_paths(messages: DataFrame) -> DataFrame:
-    """Every root-to-leaf path: tree_id, leaf_id, path (message ids from the root), score (sum over the path).
+def scored_leaves(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The leaves of all trees with the score of their path, and each message's ancestors 1, 2, 4, ... steps above.
 
-    A message whose parent is missing is a root.  Messages that only reply to each
-    other in a circle have no root and no path.  Null scores count as 0.
+    Leaves: tree_id, leaf_id, score (sum over the path from the root; null scores count as 0).
+    A message whose parent is missing is a root.  Messages that reply to each other in a
+    circle, and those below them, have no root and no path.
     """
     links = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = links.where("parent_id IS NOT NULL").select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     replied = parents.withColumn("replied", F.lit(True))
     known = stored(
         links.join(replied, ["tree_id", "message_id"], "left").select(
-            "tree_id", "message_id", F.col("parent_id").alias("next_id"), "score",
-            F.array("message_id").alias("path"), F.col("replied").isNull().alias("is_leaf"),
+            "tree_id", "message_id", F.col("parent_id").alias("next_id"), "score", F.col("replied").isNull().alias("is_leaf"),
         )
     )
-    # Only paths that don't reach a root yet take part in the next round.
+    # Only messages whose score doesn't reach up to a root yet take part in the next round.
     complete, growing = known.where("next_id IS NULL"), known.where("next_id IS NOT NULL")
-    while not growing.isEmpty():
+    ancestors: list[DataFrame] = []
+    before, left = None, growing.count()
+    # A round in which no message reaches its root leaves only circles.
+    while left and left != before:
+        ancestors.append(growing.select("tree_id", "message_id", "next_id"))
         above = complete.union(growing).select(
-            "tree_id", F.col("message_id").alias("next_id"), F.col("next_id").alias("above_next"),
-            F.col("score").alias("above_score"), F.col("path").alias("above_path"),
+            "tree_id", F.col("message_id").alias("next_id"), F.col("next_id").alias("above_next"), F.col("score").alias("above_score"),
         )
         grown = stored(
             growing.join(above, ["tree_id", "next_id"], "left").select(
                 "tree_id", "message_id", F.col("above_next").alias("next_id"),
-                (F.col("score") + F.coalesce("above_score", F.lit(0.0))).alias("score"),
-                F.concat(F.coalesce("above_path", F.array().cast("array<bigint>")), "path").alias("path"), "is_leaf",
-            ).where("next_id IS NULL OR NOT array_contains(path, next_id)")
+                (F.col("score") + F.coalesce("above_score", F.lit(0.0))).alias("score"), "is_leaf",
+            )
         )
         complete = complete.union(grown.where("next_id IS NULL"))
         growing = grown.where("next_id IS NOT NULL")
-    return complete.where("is_leaf").select("tree_id", F.col("message_id").alias("leaf_id"), "path", "score")
+        before, left = left, growing.count()
+    return complete.where("is_leaf").select("tree_id", F.col("message_id").alias("leaf_id"), "score"), ancestors
+
+
+def path_messages(leaves: DataFrame, ancestors: list[DataFrame]) -> DataFrame:
+    """``leaves`` with a row for every message_id on their paths, and ``position``, which rises from the root to 0.
+
+    The longest steps are taken first, so each ancestor is reached once, as the sum of different powers of two.
+    """
+    steps = leaves.select("*", F.col("leaf_id").alias("message_id"), F.lit(0).cast("long").alias("position"))
+    for power in reversed(range(len(ancestors))):
+        here = F.struct("message_id", "position")
+        above = F.struct(F.col("next_id").alias("message_id"), (F.col("position") - 2**power).alias("position"))
+        reached = F.when(F.col("next_id").isNull(), F.array(here)).otherwise(F.array(here, above))
+        steps = steps.join(ancestors[power], ["tree_id", "message_id"], "left").select(*leaves.columns, F.inline(reached))
+    return steps
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -98,8 +116,9 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     assistant texts in ``formatted``, the part a model is trained to produce.
     """
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id"))
-    chosen = leaf_paths(messages).withColumn("branch", rank).where(F.col("branch") <= branches)
-    steps = chosen.select("tree_id", "leaf_id", "branch", F.posexplode("path").alias("position", "message_id"))
+    leaves, ancestors = scored_leaves(messages)
+    chosen = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree_id", "leaf_id", "branch")
+    steps = path_messages(chosen, ancestors)
     turns = steps.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"]).select(
         "tree_id", "leaf_id", "branch", "position",
         (F.coalesce("role", F.lit("")) == "assistant").alias("trained"),
