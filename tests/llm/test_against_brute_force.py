@@ -146,6 +146,17 @@ def test_the_best_scored_branch_is_formatted(spark):
     assert [t.text for t in got[3, 1]] == ["orphan"] and len(got) == 3
 
 
+def test_long_threads_and_replies_below_circles(spark):
+    # Made-up thread of 3,000 turns; in tree 2, message 5 replies to a circle and 6 to itself.
+    rows = [(1, i, i - 1 if i > 1 else None, "user", f"turn {i}", 1.0) for i in range(1, 3_001)]
+    rows += [(2, 3, 4, "user", "a", 1.0), (2, 4, 3, "user", "b", 1.0), (2, 5, 4, "user", "c", 1.0), (2, 6, 6, "user", "d", 1.0)]
+    table = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    leaves, ancestors = chat_format.scored_leaves(table)
+    assert [tuple(r) for r in leaves.collect()] == [(1, 3_000, 3_000.0)] and len(ancestors) <= 13
+    (only,) = chat_format.format_conversations(table).select(chat_format.read_turns("formatted").alias("turns")).collect()
+    assert [t.text for t in only.turns] == [f"turn {i}" for i in range(1, 3_001)]
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es", "block")]
     cases = {"http://a.example.com/en/1": "example.com/en/", "HTTP://WWW.Example.COM/en/?q": "www.example.com/en/", "x://b.com/": "com/",

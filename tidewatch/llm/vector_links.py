@@ -2,13 +2,14 @@
 
 A coarse quantiser puts every unit vector in the inverted list of its nearest centroid; what
 is left after subtracting the centroid is coded by subspaces.  Each vector probes
-its own list and those whose border is close enough for a linked vector to lie behind it.
+its own list and the later ones whose border is close enough for a linked vector to lie behind it.
 In a list, distances summed from lookup tables of the codes pick candidates, and the
 exact cosine decides.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,18 +21,25 @@ from pyspark.sql import functions as F
 from tidewatch.llm.components import component_labels
 from tidewatch.llm.stored import stored
 
-#: Vectors that the quantisers are fitted to at most; every vector is indexed.
+#: Inverted lists: the square root of the number of different vectors, within these bounds.
+FEWEST_LISTS, MOST_LISTS = 16, 16_384
+
+#: Vectors that the quantisers are fitted to: at most this many, or eight for each list if that is more; every vector is indexed.
 SAMPLE_VECTORS = 8_000
 
-#: Centroids of the coarse quantiser, subspaces of the residual, and centroids of each subspace.
-LISTS, SUBSPACES, SUBSPACE_CENTROIDS = 32, 16, 32
+#: Subspaces of the residual, and centroids of each.
+SUBSPACES, SUBSPACE_CENTROIDS = 16, 32
+
+#: Distances between vectors and centroids that are held at a time.
+HELD_DISTANCES = 1_000_000
 
 #: Rows of a list that one task compares with as many others.
 BLOCK = 2_048
 
 
 def _nearest(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return ((centroids**2).sum(1) - 2 * rows @ centroids.T).argmin(1)
+    step, squares = HELD_DISTANCES // len(centroids) + 1, (centroids**2).sum(1)
+    return np.concatenate([(squares - 2 * rows[at:at + step] @ centroids.T).argmin(1) for at in range(0, len(rows), step)])
 
 
 def _cluster(rows: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -54,22 +62,23 @@ class Quantiser:
     fine: list[np.ndarray]
 
     @classmethod
-    def fit(cls, rows: np.ndarray) -> Quantiser:
-        coarse = _cluster(rows, LISTS)
+    def fit(cls, rows: np.ndarray, lists: int) -> Quantiser:
+        coarse = _cluster(rows, lists)
         residuals = rows - coarse[_nearest(rows, coarse)]
         return cls(coarse, [_cluster(part, SUBSPACE_CENTROIDS) for part in np.array_split(residuals, min(SUBSPACES, rows.shape[1]), axis=1)])
 
     def probes(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Nearest list of each row, and for every list whether a vector within ``reach`` may be in it.
+        """Nearest list of each row, and for every later list whether a vector within ``reach`` may be in it.
 
         The border between two centroids is a plane; the row's distance to it bounds what lies behind.
+        Of two linked vectors in different lists, the one in the earlier list probes the other's.
         """
-        squares = ((rows[:, None, :] - self.coarse[None]) ** 2).sum(2)
+        norms = (self.coarse**2).sum(1)
+        squares = (rows**2).sum(1)[:, None] + norms - 2 * rows @ self.coarse.T
         home = squares.argmin(1)
-        apart = np.sqrt(((self.coarse[home][:, None, :] - self.coarse[None]) ** 2).sum(2))
-        border = (squares - squares.min(1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
-        border[np.arange(len(rows)), home] = 0.0
-        return home, border <= reach
+        apart = np.sqrt(np.maximum(norms[home][:, None] + norms - 2 * self.coarse[home] @ self.coarse.T, 0))
+        border = (squares - squares.min(1, keepdims=True)) / np.maximum(2 * apart, 1e-8)
+        return home, (border <= reach) & (np.arange(len(self.coarse)) > home[:, None])
 
     def codes(self, rows: np.ndarray, lists: int) -> np.ndarray:
         parts = np.array_split(rows - self.coarse[lists], len(self.fine), axis=1)
@@ -101,9 +110,19 @@ def _smallest_reachable(ids: np.ndarray, left: np.ndarray, right: np.ndarray) ->
             return reach
 
 
+def _unit_rows(embeddings: pd.Series) -> np.ndarray:
+    rows = np.stack(embeddings.to_numpy()).astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def _compare(quantiser: Quantiser, block: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links between the queries and the indexed rows of a list: count of each query's, and a root for each linked row."""
-    unit = np.stack(block["unit"].to_numpy())
+    """Links between the queries and the indexed rows of a list: their count and a root for each linked row.
+
+    Rows of the list itself are queries too, so a link between two of them is met from both sides.
+    One with a visiting row is met once, and counted for both.
+    """
+    unit = _unit_rows(block["embedding"])
     lists = int(block["list"].iloc[0])
     indexed = np.flatnonzero(block["indexed"].to_numpy())
     queries = np.flatnonzero(~block["indexed"].to_numpy())
@@ -121,7 +140,8 @@ def _compare(quantiser: Quantiser, block: pd.DataFrame, least: float) -> pd.Data
     ] or [np.zeros(0)])
     linked = (cosine >= least) & (ids[near] != ids[far])
     near, far = near[linked], far[linked]
-    links = np.bincount(near, copies[far], len(ids)).astype(np.int64)
+    visiting = block["visiting"].to_numpy()[near]
+    links = (np.bincount(near, copies[far], len(ids)) + np.bincount(far[visiting], copies[near[visiting]], len(ids))).astype(np.int64)
     rows = np.union1d(near, far)
     return pd.DataFrame({"id": ids[rows], "root": _smallest_reachable(ids, near, far)[rows], "links": links[rows]})
 
@@ -139,38 +159,37 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
     usable = vectors.where(f"label IS NOT NULL AND embedding IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
     distinct = stored(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("embedding").toPandas()
+    count = min(max(math.isqrt(distinct.count()), FEWEST_LISTS), MOST_LISTS)
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(max(SAMPLE_VECTORS, 8 * count)).select("embedding").toPandas()
     alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if sample.empty:
         return alone
 
-    def unit_rows(embeddings: pd.Series) -> np.ndarray:
-        rows = np.stack(embeddings.to_numpy()).astype(np.float64)
-        rows /= np.abs(rows).max(axis=1, keepdims=True)
-        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-    quantiser = Quantiser.fit(unit_rows(sample["embedding"]))
+    quantiser = Quantiser.fit(_unit_rows(sample["embedding"]), count)
     reach = float(np.sqrt(2 - 2 * least)) + 1e-6
+    step = HELD_DISTANCES // count + 1
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1_000):
-                part = batch.iloc[at:at + 1_000]
-                unit = unit_rows(part["embedding"])
+            for at in range(0, len(batch), step):
+                part = batch.iloc[at:at + step]
+                unit = _unit_rows(part["embedding"])
                 home, probed = quantiser.probes(unit, reach)
-                row, lists = np.nonzero(probed)
-                everywhere = np.concatenate([np.arange(len(part)), row])
-                codes = quantiser.codes(unit, home)
+                visitor, visited = np.nonzero(probed)
+                own = np.arange(len(part))
+                row = np.concatenate([own, own, visitor])
+                indexed = np.arange(len(row)) < len(part)
                 yield pd.DataFrame({
-                    "label": part["label"].to_numpy()[everywhere], "list": np.concatenate([home, lists]),
-                    "indexed": np.arange(len(everywhere)) < len(part),
-                    "id": part["id"].to_numpy()[everywhere], "copies": part["copies"].to_numpy()[everywhere],
-                    "unit": list(unit[everywhere]), "codes": list(codes[everywhere].astype(np.int32)),
+                    "label": part["label"].to_numpy()[row], "list": np.concatenate([home, home, visited]),
+                    "indexed": indexed, "visiting": np.arange(len(row)) >= 2 * len(part),
+                    "id": part["id"].to_numpy()[row], "copies": part["copies"].to_numpy()[row],
+                    "embedding": part["embedding"].to_numpy()[row],
+                    "codes": [*quantiser.codes(unit, home).astype(np.int32), *[None] * (len(row) - len(part))],
                 })
 
-    label_type = vectors.schema["label"].dataType.simpleString()
+    label_type, vector_type = (vectors.schema[name].dataType.simpleString() for name in ("label", "embedding"))
     lists = stored(distinct.mapInPandas(
-        index, f"label {label_type}, list int, indexed boolean, id long, copies long, unit array<double>, codes array<int>"
+        index, f"label {label_type}, list int, indexed boolean, visiting boolean, id long, copies long, embedding {vector_type}, codes array<int>"
     ))
     sizes = lists.groupBy("label", "list").agg(
         F.ceil(F.count_if("indexed") / BLOCK).cast("int").alias("index_blocks"),
