@@ -110,8 +110,8 @@ def _smallest_reachable(ids: np.ndarray, left: np.ndarray, right: np.ndarray) ->
             return reach
 
 
-def _unit_rows(embeddings: pd.Series) -> np.ndarray:
-    rows = np.stack(embeddings.to_numpy()).astype(np.float64)
+def _unit_rows(embeddings: np.ndarray) -> np.ndarray:
+    rows = embeddings.astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -122,7 +122,8 @@ def _compare(quantiser: Quantiser, block: pd.DataFrame, least: float) -> pd.Data
     Rows of the list itself are queries too, so a link between two of them is met from both sides.
     One with a visiting row is met once, and counted for both.
     """
-    unit = _unit_rows(block["embedding"])
+    packed = np.frombuffer(b"".join(block["vector"]), np.float64 if block["wide"].iloc[0] else np.float32)
+    unit = _unit_rows(packed.reshape(len(block), -1))
     lists = int(block["list"].iloc[0])
     indexed = np.flatnonzero(block["indexed"].to_numpy())
     queries = np.flatnonzero(~block["indexed"].to_numpy())
@@ -165,7 +166,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     if sample.empty:
         return alone
 
-    quantiser = Quantiser.fit(_unit_rows(sample["embedding"]), count)
+    quantiser = Quantiser.fit(_unit_rows(np.stack(sample["embedding"].to_numpy())), count)
     reach = float(np.sqrt(2 - 2 * least)) + 1e-6
     step = HELD_DISTANCES // count + 1
 
@@ -173,7 +174,11 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), step):
                 part = batch.iloc[at:at + step]
-                unit = _unit_rows(part["embedding"])
+                rows = np.stack(part["embedding"].to_numpy())
+                wide = rows.dtype != np.float32
+                # Bytes pass between Spark and Python much faster than arrays of numbers.
+                packed = np.array([one.tobytes() for one in rows.astype(np.float64 if wide else np.float32)], object)
+                unit = _unit_rows(rows)
                 home, probed = quantiser.probes(unit, reach)
                 visitor, visited = np.nonzero(probed)
                 own = np.arange(len(part))
@@ -183,13 +188,14 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
                     "label": part["label"].to_numpy()[row], "list": np.concatenate([home, home, visited]),
                     "indexed": indexed, "visiting": np.arange(len(row)) >= 2 * len(part),
                     "id": part["id"].to_numpy()[row], "copies": part["copies"].to_numpy()[row],
-                    "embedding": part["embedding"].to_numpy()[row],
+                    "wide": wide, "vector": packed[row],
                     "codes": [*quantiser.codes(unit, home).astype(np.int32), *[None] * (len(row) - len(part))],
                 })
 
-    label_type, vector_type = (vectors.schema[name].dataType.simpleString() for name in ("label", "embedding"))
+    label_type = vectors.schema["label"].dataType.simpleString()
     lists = stored(distinct.mapInPandas(
-        index, f"label {label_type}, list int, indexed boolean, visiting boolean, id long, copies long, embedding {vector_type}, codes array<int>"
+        index, f"label {label_type}, list int, indexed boolean, visiting boolean, id long, copies long, "
+        "wide boolean, vector binary, codes array<int>"
     ))
     sizes = lists.groupBy("label", "list").agg(
         F.ceil(F.count_if("indexed") / BLOCK).cast("int").alias("index_blocks"),
