@@ -63,6 +63,32 @@ def test_similar_documents(documents):
     assert got == {i: (len(s), groups[i]) for i, s in sets.items()}
 
 
+def test_pivots_divide_sets_and_lose_no_link(monkeypatch):
+    import numpy as np
+
+    # Made-up sets: groups of near copies of very different sizes, sets on the border between two, and unlike ones.
+    random = np.random.default_rng(5)
+    sets = []
+    for size in (400, 150, 60, *[12] * 40, *[1] * 200):
+        base = random.integers(0, 2**63, 60).astype(np.uint64)
+        for _ in range(size):
+            own = base.copy()
+            own[random.integers(0, 60, random.integers(0, 9))] = random.integers(0, 2**63, 1).astype(np.uint64)
+            sets.append(np.unique(own))
+    sets += [np.unique(np.concatenate([sets[i][:k], sets[i + 400][k:]])) for i in range(0, 100, 5) for k in (20, 30, 55)]
+    compared = []
+    compare_all = jaccard_join._compare_all
+    monkeypatch.setattr(jaccard_join, "_compare_all", lambda part, percent: compared.append(len(part)) or compare_all(part, percent))
+    for percent in (80, 85):
+        compared.clear()
+        got = {(min(p), max(p)) for p in zip(*(side.tolist() for side in jaccard_join.link_sets(sets, percent)))}
+        plain = [set(one.tolist()) for one in sets]
+        want = {(i, j) for i, a in enumerate(plain) for j in range(i + 1, len(plain))
+                if 100 * len(common := a & plain[j]) >= percent * (len(a) + len(plain[j]) - len(common))}
+        assert got == want and len(sets) > 1_000 and len(want) > 1_000
+        assert len(compared) > 10 and sum(n * n for n in compared) < len(sets) ** 2 / 2
+
+
 def test_similar_documents_in_many_blocks_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 4)
     monkeypatch.setattr(jaccard_join.F, "broadcast", lambda table: pytest.fail("the table grows with the documents"))

@@ -2,9 +2,10 @@
 
 Jaccard distance is a metric, so pivots can divide the work: each document belongs to the
 region of its nearest pivot and is also given to every region whose pivot is hardly further,
-because a linked document may be there.  Regions are divided again with pivots of their own until they are
-small.  Unlike documents are all about equally far from any pivot, so pivots only tell
-documents apart where these already have shingles in common.  The join therefore starts from neighbourhoods:
+because a linked document may be there.  Documents far from every pivot form one more region.
+Regions are divided again with pivots of their own until they are small.  Unlike documents are
+all about equally far from any pivot, so pivots tell documents apart best where these have
+shingles in common.  The join therefore starts from neighbourhoods:
 
 1. Equal shingle sets are joined first and represented by one document.
 2. Every set sends its smallest shingle codes, a share large enough that two linked sets must have
@@ -40,7 +41,10 @@ BLOCK_DOCUMENTS = 2_000
 RARE = 24
 
 #: Documents up to which a region is compared pair by pair, and pivots that divide a larger one.
-SMALL_REGION, PIVOTS = 256, 8
+SMALL_REGION, PIVOTS = 16, 8
+
+#: Distance up to which a document belongs to its nearest pivot; one further from all pivots is in a region of its own kind.
+HOME_RADIUS = 0.5
 
 #: Rows of the table of common codes that are finished together, and pairs that are counted together; both bound memory.
 ROWS_AT_ONCE, HELD_AT_ONCE = 256, 500_000
@@ -116,13 +120,31 @@ def _compare_all(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
+def _pivot_distances(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """Jaccard distance of each set to each of PIVOTS pivots.
+
+    The next pivot is one of the sets that are far from all pivots so far, at places spread evenly by the
+    golden ratio, so that large groups are likely to get one and none gets many; once all are near, it is the furthest.
+    """
+    closest, columns = np.ones(len(sets)), []
+    for turn in range(PIVOTS):
+        far = np.flatnonzero(closest > HOME_RADIUS)
+        pivot = far[int(turn * 0.618034 % 1 * len(far))] if len(far) else closest.argmax()
+        common = _common(sets[pivot], sets)
+        columns.append(1 - common / (sizes + sizes[pivot] - common))
+        closest = np.minimum(closest, columns[-1])
+    return np.stack(columns, axis=1)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of sets (positions) that link all sets which are linked, found by dividing the sets with pivots.
 
-    Every linked pair is compared in the region of one of its sets: with d the distance
-    to a pivot, linked sets x and y have d(x, q) <= d(x, p) + 2 r for y's nearest pivot q.
+    Every linked pair is compared in the region of one of its sets: with d the distance to a pivot and
+    r the largest distance of linked sets, linked x and y have d(x, q) <= d(x, p) + 2 r for y's nearest
+    pivot q and any p, and d(x, q) <= HOME_RADIUS + r if y belongs to q.  If neither has a pivot, both
+    are in the region of the far ones.
     """
-    reach = 2 * (1 - percent / 100) + 1e-9
+    reach = 1 - percent / 100 + 1e-9
     sizes = np.array([len(s) for s in sets])
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     open_regions = [np.arange(len(sets))]
@@ -131,12 +153,12 @@ def link_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
         inside = [sets[i] for i in region]
         divided = []
         if len(region) > SMALL_REGION:
-            pivots = np.linspace(0, len(region) - 1, PIVOTS).astype(int)
-            common = np.stack([_common(inside[p], inside) for p in pivots], axis=1)
-            distance = 1 - common / (sizes[region][:, None] + sizes[region[pivots]][None] - common)
-            near = distance <= distance.min(axis=1, keepdims=True) + reach
-            divided = [region[near[:, p]] for p in range(PIVOTS)]
-        if divided and max(map(len, divided)) < 0.7 * len(region):
+            distance = _pivot_distances(inside, sizes[region])
+            closest = distance.min(axis=1)
+            near = distance <= np.minimum(closest + 2 * reach, HOME_RADIUS + reach)[:, None]
+            divided = [region[near[:, p]] for p in range(PIVOTS)] + [region[closest > HOME_RADIUS]]
+        # Dividing must save a good part of the pairs, though border documents are in several regions.
+        if divided and sum(len(part) ** 2 for part in divided) < 0.9 * len(region) ** 2:
             open_regions += [part for part in divided if len(part) > 1]
         else:
             left, right = _compare_all(inside, percent)
@@ -189,12 +211,10 @@ def similar_documents(documents: DataFrame, percent: int = 85, width: int = 4) -
     sent = sets.join(represented.select("doc_id"), "doc_id", "left_semi").select(
         "doc_id", "n_shingles", F.explode("codes").alias("code")
     )
-    # Codes that occur in one document only say nothing.
-    by_code = Window.partitionBy("code").orderBy("doc_id")
-    repeated = stored(sent.select(
-        "doc_id", "n_shingles", "code",
-        F.row_number().over(by_code).alias("rank"), F.lead("doc_id").over(by_code).alias("next"),
-    ).where("rank > 1 OR next IS NOT NULL").select("doc_id", "n_shingles", "code"))
+    # Codes that occur in one document only say nothing.  They are counted before they are
+    # joined, so that no task meets all documents of a very common one.
+    common = sent.groupBy("code").agg(F.count("*").alias("uses")).where("uses > 1").select("code")
+    repeated = stored(sent.join(common, "code", "left_semi").select("doc_id", "n_shingles", "code"))
     # Linked sets have at least this many of the sent codes in common.
     shared = 1 + F.floor(EXTRA_SHARE * percent / 100 * F.col("n_shingles"))
     possible = repeated.groupBy("doc_id", "n_shingles").count().where(F.col("count") >= shared)
