@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import zlib
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm import (
     chat_format, decontamination, jaccard_join, language_id, license_scan, mixing, repeats, sharding, url_rules, vector_links,
 )
+from tidewatch.llm.stored import stored
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -89,6 +91,18 @@ def test_pivots_divide_sets_and_lose_no_link(monkeypatch):
         assert len(compared) > 10 and sum(n * n for n in compared) < len(sets) ** 2 / 2
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = {str(file) for file in disk.getAllFiles().mkString("\n").split("\n")}
+    table = stored(spark.range(10_000).repartition(3, "id"))
+    for _ in range(50):
+        left = {str(file) for file in disk.getAllFiles().mkString("\n").split("\n")} - before
+        if not any("shuffle_" in file for file in left):
+            break
+        time.sleep(0.2)
+    assert not any("shuffle_" in file for file in left) and table.count() == 10_000
+
+
 def test_similar_documents_in_many_blocks_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 4)
     monkeypatch.setattr(jaccard_join.F, "broadcast", lambda table: pytest.fail("the table grows with the documents"))
