@@ -91,6 +91,22 @@ def test_pivots_divide_sets_and_lose_no_link(monkeypatch):
         assert len(compared) > 10 and sum(n * n for n in compared) < len(sets) ** 2 / 2
 
 
+def test_common_codes_are_found_in_any_bucket(spark, documents, monkeypatch):
+    want = sorted(map(tuple, jaccard_join.similar_documents(documents).collect()))
+    monkeypatch.setattr(jaccard_join, "BUCKET_CODES", 100)
+    assert sorted(map(tuple, jaccard_join.similar_documents(documents).collect())) == want
+
+
+def test_unlike_documents_take_little_disk(spark, monkeypatch):
+    # Made-up texts without a common shingle; only a few numbers of each need to be kept.
+    texts = [" ".join(f"{i}x{k}" for k in range(2_000)) for i in range(60)]
+    kept = []
+    monkeypatch.setattr(jaccard_join, "stored", lambda table: kept.append(stored(table)) or kept[-1])
+    jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    size = sum(table.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0 for table in kept)
+    assert size < sum(map(len, texts)) / 20
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     before = {str(file) for file in disk.getAllFiles().mkString("\n").split("\n")}
