@@ -49,3 +49,11 @@ def test_outages_match_a_scan_of_sorted_hours(spark):
     assert got == _brute(24)
     assert [g[3] for g in got] == [24, 50]
     assert len(grid.series_outage_windows(readings, 1).collect()) == len(_brute(1))
+
+
+def test_grid_audit_has_more_tasks_for_more_readings(spark, monkeypatch):
+    monkeypatch.setattr(grid, "AUDIT_ROWS", 10)
+    hours = spark.range(240).selectExpr("timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, 0, id) AS ds", "1.00BD AS y", "id % 2 AS unique_id")
+    audit = grid.reading_grid_audit(hours.selectExpr("ds", "cast(y AS decimal(10,2)) AS y", "unique_id"))
+    assert ", 25), REPARTITION_BY_NUM" in audit._jdf.queryExecution().toString()
+    assert [(r.n_rows, r.missing_hours) for r in audit.collect()] == [(120, 119), (120, 119)]

@@ -20,6 +20,10 @@ from tidewatch.functions.numeric import as_decimal, pct_of, round_double, round_
 from tidewatch.functions.sqltext import cents, exact_round
 from tidewatch.functions.zscore import std_y, with_spread, z_exceeds, z_value
 
+#: Readings that one task of the grid audit compares, on average.
+AUDIT_ROWS = 1_000_000
+
+
 def _zero() -> Column:
     return F.lit(Decimal("0.00")).cast("decimal(20,2)")
 
@@ -162,9 +166,11 @@ def reading_grid_audit(readings: DataFrame) -> DataFrame:
 
     Rows are shuffled once by (series, hour); the three nested aggregates
     (by reading, by time, by hour) reuse that partitioning, and only the
-    per-hour summary is shuffled again to finish per series.
+    per-hour summary is shuffled again to finish per series.  The number of
+    tasks follows the number of rows, so a task's memory doesn't grow with the table.
     """
-    by_hour = readings.withColumn("_h", cal.hour_start("ds")).repartition("unique_id", "_h")
+    tasks = readings.count() // AUDIT_ROWS + 1
+    by_hour = readings.withColumn("_h", cal.hour_start("ds")).repartition(tasks, "unique_id", "_h")
     per_reading = by_hour.groupBy("unique_id", "_h", "ds", "y").agg(F.count(F.lit(1)).alias("_c"))
     per_time = per_reading.groupBy("unique_id", "_h", "ds").agg(
         F.sum("_c").alias("_c"),
