@@ -11,6 +11,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import threading
 from decimal import Decimal
 
 import pytest
@@ -56,6 +57,25 @@ def test_export_round_trip(spark):
     assert any(r[4] is None for r in analyses["monthly_growth"](readings).collect())
 
 
+def test_exports_do_not_wait_for_each_other(spark, tmp_path):
+    both_started = threading.Barrier(2, timeout=30)
+
+    def analysis(rows):
+        def run(readings):
+            both_started.wait()
+            return readings.limit(rows)
+        return run
+
+    counts = export.export_results_csv(_readings(spark), str(tmp_path), {"three": analysis(3), "five": analysis(5)})
+    assert [tuple(r) for r in counts.collect()] == [("three", 3), ("five", 5)]
+
+
+@pytest.mark.parametrize("analysis", [trend.monthly_growth, trend.rolling_daily_average, trend.cumulative_daily_total])
+def test_results_per_series_are_not_shuffled_again_to_sort_them(spark, analysis):
+    plan = analysis(_readings(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2  # one for the totals, one for the series
+
+
 def _parts(out, name):
     folder = os.path.join(out, name)
     return [os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part-")]

@@ -61,3 +61,9 @@ def test_readings_are_not_shuffled_to_score_them(spark, data_dir):
     readings = read_readings(spark, readings_path(data_dir))
     plan = zscore_anomalies(readings)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning(unique_id" not in plan
+
+
+def test_month_label_has_at_least_four_digits_for_the_year(spark):
+    years = spark.createDataFrame([(7,), (999,), (2024,), (12024,)], "y int")
+    labels = years.select(cal.month_label(F.make_timestamp_ntz("y", F.lit(3), *[F.lit(1)] * 4))).collect()
+    assert [r[0] for r in labels] == ["0007-03", "0999-03", "2024-03", "12024-03"]

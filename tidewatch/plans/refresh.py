@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.plans.export import dashboard_payload, export_results_csv, write_payload
+from tidewatch.plans.export import dashboard_payload, export_results_csv, run_together, write_payload
 from tidewatch.sources.csv_export import load_export_folder
 from tidewatch.sources.store import store_readings_by_month
 
@@ -26,7 +26,9 @@ def insights_refresh(spark: SparkSession, landing: str, root: str) -> DataFrame:
     loaded = load_export_folder(spark, landing, os.path.join(root, "loaded"))
     stored = store_readings_by_month(loaded.readings().select("ds", "y", "unique_id"), os.path.join(root, "readings"))
     readings = stored.select("ds", "y", "unique_id")
-    counts = export_results_csv(readings, os.path.join(root, "export"))
-    write_payload(dashboard_payload(readings), os.path.join(root, "dashboard"))
+    counts, _ = run_together(spark, [
+        lambda: export_results_csv(readings, os.path.join(root, "export")),
+        lambda: write_payload(dashboard_payload(readings), os.path.join(root, "dashboard")),
+    ])
     done = spark.createDataFrame([("dashboard_payload", 1)], "result_name string, row_count bigint")
     return counts.unionByName(done)
